@@ -16,7 +16,17 @@ from quire.operators import orders as od
 from quire.operators import quality as qa
 from quire.operators import reports as rp
 from quire.plans.daily import DailyRun
+from quire.plans.publish import (
+    archive_raw_feeds,
+    export_from_staged,
+    manual_rerun_day,
+    nightly_batch,
+    run_reports,
+    sheet_manifest,
+    stage_batch,
+)
 from quire.session import apply_job_settings
+from quire.streaming.ingest import incremental_ingest, stream_order_numbering, stream_transfer_extract
 from quire.sources import decode as dc
 from quire.sources import landing as ld
 from quire.sources import transactions as tr
@@ -283,3 +293,4 @@ def report_ti(spark: SparkSession, root: str) -> DataFrame:
 def report_adjustments(spark: SparkSession, root: str) -> DataFrame:
     """Sales and return adjustment lines as landed, with item-master titles."""
     return _run(spark, root).report("report_adjustments")
+
