@@ -236,6 +236,28 @@ def sheet_manifest(batches: DataFrame, sheet_rows: DataFrame, sheets: list[Sheet
                          named.alias("named_range"))
 
 
+DOCUMENT_SHEETS = (
+    ("RV_SAGE_UPLOAD", "RV_Header", "RV", True), ("RV_SAGE_UPLOAD", "RV_Detail", "RV", False),
+    ("CR_SAGE_UPLOAD", "Credit_Debit_Notes", "CR", True), ("CR_SAGE_UPLOAD", "Credit_Debit_Details", "CR", False),
+    ("SL_SAGE_UPLOAD", "Orders", "SL", True), ("SL_SAGE_UPLOAD", "Order_Details", "SL", False),
+)
+
+
+def document_sheet_counts(routed: DataFrame) -> DataFrame:
+    """Rows per batch of the six document sheets, from one pass over the routed lines."""
+    aggs = []
+    for _, sheet, kind, header in DOCUMENT_SHEETS:
+        cond = F.col("doc_type") == kind
+        if header:
+            cond = cond & (F.col("Line_num") == 1)
+        aggs.append(F.count_if(cond).alias(sheet))
+    per_batch = routed.groupBy("batch_date").agg(*aggs)
+    cells = [F.struct(F.lit(wb).alias("workbook"), F.lit(sheet).alias("sheet"), F.col(sheet).alias("rows"))
+             for wb, sheet, _, _ in DOCUMENT_SHEETS]
+    return per_batch.select("batch_date", F.explode(F.array(*cells)).alias("c")).select(
+        "batch_date", "c.workbook", "c.sheet", "c.rows")
+
+
 def sheet_counts(workbook: str, sheet: str, df: DataFrame) -> DataFrame:
     """Rows per batch of one sheet, in the shape ``sheet_manifest`` takes."""
     return (df.groupBy("batch_date").agg(F.count(F.lit(1)).alias("rows"))

@@ -23,7 +23,7 @@ from quire.operators import reports as rp
 from quire.operators import stock as st
 from quire.operators.sequencing import number_lines
 from quire.sinks import text as tx
-from quire.sources.landing import batch_calendar, match_feed_files, latest_feed_file, selected_rows
+from quire.sources.landing import batch_calendar, latest_feed_file, match_feed_files, pin_selection, selected_rows
 from quire.sources.tables import FeedStore
 
 
@@ -70,16 +70,23 @@ class DailyRun:
 
     @cached_property
     def all_selected(self) -> DataFrame:
-        """latest_feed_file over the span, whatever ``only`` says."""
-        return latest_feed_file(self.matched)
+        """latest_feed_file over the span, whatever ``only`` says; pinned as a literal table."""
+        return pin_selection(latest_feed_file(self.matched), self.span)
 
     @cached_property
     def selection(self) -> DataFrame:
         sel = self.all_selected
         if self.only is not None:
-            sel = sel.join(F.broadcast(self.only.select("batch_date")), "batch_date", "left_semi")
+            sel = pin_selection(sel.join(F.broadcast(self.only.select("batch_date")), "batch_date", "left_semi"),
+                                self.span)
         return sel
 
+    def selected_paths(self, feed: str) -> list[str]:
+        return [r.path for r in self.selection.where(F.col("feed") == feed).select("path").collect()]
+
+    def feed_rows(self, rows: DataFrame, feed: str) -> DataFrame:
+        return selected_rows(rows, self.selection, feed, self.selected_paths(feed))
+
     @cached_property
     def completeness(self) -> DataFrame:
         return qa.feed_completeness(self.all_selected, self.span)
@@ -99,7 +106,7 @@ class DailyRun:
     @cached_property
     def order_rows(self) -> DataFrame:
         rows = self._order_lines if self._order_lines is not None else self.store.order_lines
-        return selected_rows(rows, self.selection, "transactions").drop("run_date")
+        return self.feed_rows(rows, "transactions").drop("run_date")
 
     @cached_property
     def numbered(self) -> DataFrame:
@@ -151,7 +158,7 @@ class DailyRun:
 
     @cached_property
     def position_rows(self) -> DataFrame:
-        return selected_rows(self.store.stock_positions, self.selection, "positions").drop("run_date")
+        return self.feed_rows(self.store.stock_positions, "positions").drop("run_date")
 
     def locked_stock(self) -> DataFrame:
         return st.locked_stock(self.position_rows, self.rules)
@@ -163,7 +170,7 @@ class DailyRun:
 
     @cached_property
     def move_rows(self) -> DataFrame:
-        return selected_rows(self.store.stock_moves, self.selection, "movements")
+        return self.feed_rows(self.store.stock_moves, "movements")
 
     @cached_property
     def clean_moves(self) -> DataFrame:

@@ -23,7 +23,7 @@ from quire.operators import stock as st
 from quire.plans.daily import DailyRun
 from quire.session import checkpoint_dir, output_root
 from quire.sinks import text as tx
-from quire.sinks.datasets import write_batches
+from quire.sinks.datasets import run_concurrently, write_batches
 from quire.sources.landing import STANDARD_NAMES
 
 NIGHTLY_OUTPUTS = ("transfer_extract", "transfer_upload", "review_header", "review_detail", "credit_header",
@@ -115,38 +115,59 @@ class Published:
         return _union([tx.extract_lines(rows, spec, batches) for spec, rows in plans])
 
 
-def _write_sheets(published: Published, out: str, batches: DataFrame) -> DataFrame:
-    """Write the four upload workbooks as all-text sheet tables and their manifest."""
-    counts = []
+def _sheet_tasks(published: Published, out: str) -> list:
+    """Write tasks for the four upload workbooks as all-text sheet tables."""
+    tasks = []
     for (workbook, sheet), df in published.sheets().items():
         order = SHEET_ORDER[sheet]
         body = df.drop("path") if sheet == "Transfer" else df
         text = docs.sheet_as_text(body, keep=("batch_date", "line_no") if sheet == "Transfer" else ("batch_date",))
-        write_batches(text, f"{out}/workbooks/{workbook}/{sheet}", sort_cols=order)
-        counts.append(docs.sheet_counts(workbook, sheet, df))
-    manifest = docs.sheet_manifest(batches, _union(counts), docs.WORKBOOKS)
-    write_batches(manifest, f"{out}/sheet_manifest")
-    return manifest
+        tasks.append(lambda t=text, p=f"{out}/workbooks/{workbook}/{sheet}", o=order: write_batches(t, p, sort_cols=o))
+    return tasks
+
+
+def _output_counts(published: Published) -> DataFrame:
+    """Rows per batch of every nightly output, with one pass per intermediate."""
+    docs_counts = docs.document_sheet_counts(published.routed)
+    names = {"RV_Header": "review_header", "RV_Detail": "review_detail", "Credit_Debit_Notes": "credit_header",
+             "Credit_Debit_Details": "credit_detail", "Orders": "sales_header", "Order_Details": "sales_detail"}
+    mapping = F.create_map(*[x for k, v in names.items() for x in (F.lit(k), F.lit(v))])
+    doc_rows = docs_counts.select("batch_date", mapping[F.col("sheet")].alias("output"), "rows")
+    transfers = _counts(published.outputs["transfer_extract"], "transfer_extract")
+    pos = published.positions.groupBy("batch_date").agg(
+        F.count_if((F.col("Invcode") == published.run.rules.locked_invcode)
+                   & (F.col("San") == published.run.rules.position_site)).alias("locked_stock"),
+        F.count_if((F.col("Invcode") == published.run.rules.in_process_invcode)
+                   & (F.col("San") == published.run.rules.position_site)).alias("in_process_stock"))
+    pos_rows = pos.select("batch_date", F.explode(F.array(
+        F.struct(F.lit("locked_stock").alias("output"), F.col("locked_stock").alias("rows")),
+        F.struct(F.lit("in_process_stock").alias("output"), F.col("in_process_stock").alias("rows")))).alias("c")
+    ).select("batch_date", "c.output", "c.rows")
+    return _union([doc_rows, transfers, transfers.withColumn("output", F.lit("transfer_upload")), pos_rows,
+                   _counts(published.outputs["stock_shortfall"], "stock_shortfall"),
+                   _counts(published.remapped(), "remapped")])
 
 
 def publish_batches(run: DailyRun, batches: DataFrame, out: str) -> DataFrame:
     """Write every nightly output of ``batches`` and return rows per batch and output."""
     spark = run.spark
     published = Published(run)
-    for name, df in published.outputs.items():
-        write_batches(df, f"{out}/{name}")
-    write_batches(published.routed.drop("doc_type"), f"{out}/IPS_DAILY")
-    write_batches(published.moves, f"{out}/IPS_INV")
+    tasks = [lambda d=df, p=f"{out}/{name}": write_batches(d, p) for name, df in published.outputs.items()]
+    tasks.append(lambda: write_batches(published.routed.drop("doc_type"), f"{out}/IPS_DAILY"))
+    tasks.append(lambda: write_batches(published.moves, f"{out}/IPS_INV"))
     lines = published.extract_lines(batches)
-    tx.write_text_lines(lines, f"{out}/files", ["batch_date", "file"], ["line"])
-    _write_sheets(published, out, batches)
-    write_batches(run.feed_freshness(), f"{out}/freshness_warnings")
-    counts = _union([_counts(df, name) for name, df in published.outputs.items()]
-                    + [_counts(published.remapped(), "remapped")])
-    summary = _with_zero_counts(batches, counts, NIGHTLY_OUTPUTS)
-    write_batches(summary, f"{out}/run_counts")
-    written = spark.read.parquet(f"{out}/run_counts")
-    return written.join(F.broadcast(batches), "batch_date", "left_semi").select("batch_date", "output", "rows")
+    tasks.append(lambda: tx.write_text_lines(lines, f"{out}/files", ["batch_date", "file"], ["line"]))
+    tasks.extend(_sheet_tasks(published, out))
+    tasks.append(lambda: write_batches(run.feed_freshness(), f"{out}/freshness_warnings"))
+    run_concurrently(tasks)
+    summary = _with_zero_counts(batches, _output_counts(published), NIGHTLY_OUTPUTS).checkpoint()
+    manifest_counts = docs.document_sheet_counts(published.routed).unionByName(
+        docs.sheet_counts("TRANSFER_SAGE_UPLOAD", "Transfer", published.outputs["transfer_extract"]))
+    run_concurrently([
+        lambda: write_batches(summary, f"{out}/run_counts"),
+        lambda: write_batches(docs.sheet_manifest(batches, manifest_counts, docs.WORKBOOKS), f"{out}/sheet_manifest"),
+    ])
+    return summary
 
 
 def nightly_batch(spark: SparkSession, root: str, span: BatchSpan = DEFAULT_SPAN) -> DataFrame:
@@ -179,8 +200,9 @@ def archive_selected(run: DailyRun, out: str) -> DataFrame:
     sources = {"transactions": run.order_rows, "movements": run.move_rows.drop("run_date"),
                "positions": run.position_rows}
     counts = []
+    run_concurrently([lambda r=rows, p=f"{out}/{STANDARD_NAMES[feed]}": write_batches(r, p)
+                      for feed, rows in sources.items()])
     for feed, rows in sources.items():
-        write_batches(rows, f"{out}/{STANDARD_NAMES[feed]}")
         counts.append(rows.groupBy("batch_date").agg(F.count(F.lit(1)).alias("rows"))
                       .select("batch_date", F.lit(feed).alias("feed"), "rows"))
     sel = run.selection.select("batch_date", "feed", "path")
@@ -226,16 +248,8 @@ def sheet_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Every sheet of the four upload workbooks per batch with a non-empty transactions or movements file."""
     run = DailyRun.open(spark, root)
     batches = run.batches_with("transactions", "movements", non_empty=True)
-    sheets = {
-        ("TRANSFER_SAGE_UPLOAD", "Transfer"): run.transfer_upload(),
-        ("RV_SAGE_UPLOAD", "RV_Header"): run.review_header(),
-        ("RV_SAGE_UPLOAD", "RV_Detail"): run.review_detail(),
-        ("CR_SAGE_UPLOAD", "Credit_Debit_Notes"): run.credit_header(),
-        ("CR_SAGE_UPLOAD", "Credit_Debit_Details"): run.credit_detail(),
-        ("SL_SAGE_UPLOAD", "Orders"): run.sales_header(),
-        ("SL_SAGE_UPLOAD", "Order_Details"): run.sales_detail(),
-    }
-    counts = _union([docs.sheet_counts(wb, sh, df) for (wb, sh), df in sheets.items()])
+    counts = docs.document_sheet_counts(run.routed).unionByName(
+        docs.sheet_counts("TRANSFER_SAGE_UPLOAD", "Transfer", run.transfer_extract()))
     return docs.sheet_manifest(batches, counts, docs.WORKBOOKS)
 
 
@@ -253,10 +267,9 @@ def export_from_staged(spark: SparkSession, root: str) -> DataFrame:
         ("CR_SAGE_UPLOAD", "Credit_Debit_Notes"): docs.staged_credit_header(staged),
         ("CR_SAGE_UPLOAD", "Credit_Debit_Details"): docs.staged_credit_detail(staged),
     }
-    counts = []
-    for (workbook, sheet), df in sheets.items():
-        write_batches(docs.sheet_as_text(df), f"{out}/{workbook}/{sheet}", sort_cols=SHEET_ORDER[sheet])
-        counts.append(docs.sheet_counts(workbook, sheet, df))
+    counts = [docs.sheet_counts(workbook, sheet, df) for (workbook, sheet), df in sheets.items()]
+    run_concurrently([lambda d=docs.sheet_as_text(df), p=f"{out}/{workbook}/{sheet}", o=SHEET_ORDER[sheet]:
+                      write_batches(d, p, sort_cols=o) for (workbook, sheet), df in sheets.items()])
     manifest = docs.sheet_manifest(batches, _union(counts), docs.STAGED_WORKBOOKS)
     write_batches(manifest, f"{out}/sheet_manifest")
     return manifest.select("batch_date", "workbook", "sheet", "position", "rows", "named_range")
@@ -286,6 +299,7 @@ def run_reports(spark: SparkSession, root: str) -> DataFrame:
     passing = gate.join(failing, "batch_date", "left_anti")
     ok = passing.where(F.col("status") == "ok")
     summaries = []
+    tasks = []
     for name in names:
         spec = rp.REPORTS.get(name)
         if spec is None:
@@ -294,10 +308,11 @@ def run_reports(spark: SparkSession, root: str) -> DataFrame:
         cols = rp.report_columns(df, spec)
         batches = ok.where(F.col("report_name") == name).select("batch_date")
         rows = df.join(F.broadcast(batches), "batch_date", "left_semi")
-        write_batches(rows.select("batch_date", *cols), f"{out}/{name}")
+        tasks.append(lambda d=rows.select("batch_date", *cols), p=f"{out}/{name}": write_batches(d, p))
         summaries.append(ok.where(F.col("report_name") == name).select(
             "batch_date", F.lit(name).alias("report"), "rows",
             F.lit(spec.header_offset).alias("header_offset"), F.lit(",".join(cols)).alias("columns")))
+    run_concurrently(tasks)
     if not summaries:
         return spark.createDataFrame([], "batch_date date, report string, rows bigint, header_offset int, "
                                          "columns string")

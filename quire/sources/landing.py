@@ -99,16 +99,34 @@ def selected_files(listing: DataFrame, span: BatchSpan = DEFAULT_SPAN) -> DataFr
     return latest_feed_file(match_feed_files(listing, span))
 
 
-def selected_rows(feed_rows: DataFrame, selection: DataFrame, feed: str) -> DataFrame:
+def pin_selection(selection: DataFrame, span: BatchSpan = DEFAULT_SPAN) -> DataFrame:
+    """Read a selection once on the driver and rebuild it as a literal table.
+
+    A selection has at most one row per batch day and feed, so it never holds
+    more than three rows per day of the span, whatever the data volume.  As a
+    literal it is planned once, broadcast for free, and its paths can be
+    pushed into the feed scans.
+    """
+    limit = len(FEEDS) * span.days
+    rows = selection.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError("a selection has at most one file per batch day and feed")
+    return selection.sparkSession.createDataFrame(rows, selection.schema)
+
+
+def selected_rows(feed_rows: DataFrame, selection: DataFrame, feed: str,
+                  paths: list[str] | None = None) -> DataFrame:
     """Rows of a feed table that belong to each batch's selected file, with the batch keys.
 
     The selection holds at most one row per batch day and feed, so its size is
-    bounded by the span, not the data, and it is broadcast.
+    bounded by the span, not the data, and it is broadcast.  ``paths``, when
+    given, is pushed into the scan so only the selected files are read.
     """
     if feed not in FEEDS:
         raise ValueError(f"unknown feed {feed!r}")
     sel = selection.where(F.col("feed") == feed).select("path", "batch_date", "run_date")
-    return feed_rows.join(F.broadcast(sel), "path", "inner")
+    rows = feed_rows if paths is None else feed_rows.where(F.col("path").isin(paths))
+    return rows.join(F.broadcast(sel), "path", "inner")
 
 
 def listing_before(listing: DataFrame, cutoff: datetime) -> DataFrame:
