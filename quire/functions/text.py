@@ -41,27 +41,30 @@ def _normalised_decimal(col: Column) -> Column:
     return F.regexp_replace(trimmed, r"\.$", ".0")
 
 
+def _expand_scientific(text: Column) -> Column:
+    """Java's d.dddE<n> form of a double (n >= 1) as plain digits with a fractional part."""
+    body = F.regexp_replace(text, "^-", "")
+    lead = F.regexp_extract(body, r"^([0-9])\.([0-9]+)E([0-9]+)$", 1)
+    rest = F.regexp_extract(body, r"^([0-9])\.([0-9]+)E([0-9]+)$", 2)
+    exp = F.regexp_extract(body, r"^([0-9])\.([0-9]+)E([0-9]+)$", 3).cast("int")
+    digits = F.concat(lead, rest)
+    int_part = F.rpad(digits, exp + 1, "0")
+    frac = F.substring(digits, exp + 2, F.length(digits))
+    frac = F.when(frac == "", F.lit("0")).otherwise(frac)
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    plain = F.concat(sign, int_part, F.lit("."), frac)
+    return F.when(F.instr(text, "E") > 0, plain).otherwise(text)
+
+
 def double_repr_text(col: Column) -> Column:
     """A decimal(18,4) as the shortest text that reads back as the same double.
 
     Always with a fractional part and never an exponent: 12.5, 100.0, 4.95, -3.0.
     Below 10**11 the value has at most 15 significant digits, and such a decimal
-    is itself the shortest round-trip text of its double.  Larger values (12 to
-    14 integer digits) try 16 and then 17 significant digits and keep the first
-    that reads back as the same double.
+    is itself the shortest round-trip text of its double.  Larger values take
+    the JVM's shortest text of the double, written out without the exponent.
     """
-    as_double = col.cast("double")
-    int_digits = F.length(F.abs(col).cast("decimal(38,0)").cast("string"))
-
-    def rounded_to(significant: int) -> Column:
-        return (F.when(int_digits == 12, F.round(col, significant - 12))
-                .when(int_digits == 13, F.round(col, significant - 13))
-                .otherwise(F.round(col, significant - 14)))
-
-    c16, c17 = rounded_to(16), rounded_to(17)
-    large = (F.when(c16.cast("double") == as_double, _normalised_decimal(c16))
-             .when(c17.cast("double") == as_double, _normalised_decimal(c17))
-             .otherwise(_normalised_decimal(col)))
+    large = _expand_scientific(col.cast("double").cast("string"))
     text = F.when(F.abs(col) < F.lit(10 ** 11), _normalised_decimal(col)).otherwise(large)
     return blank_if_null(text)
 

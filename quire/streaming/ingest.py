@@ -31,6 +31,7 @@ from quire.operators import quality as qa
 from quire.operators.sequencing import number_lines
 from quire.plans.daily import DailyRun
 from quire.plans.publish import publish_batches
+from quire.schemas import SCHEMAS
 from quire.session import checkpoint_dir, output_root
 from quire.sources.landing import latest_feed_file, match_feed_files, selected_rows
 from quire.sources.tables import FeedStore
@@ -81,8 +82,10 @@ class StreamJob:
     name = "stream"
 
     def __init__(self, spark: SparkSession, sources: dict[str, tuple[str, str | None, T.StructType]],
-                 span: BatchSpan = DEFAULT_SPAN, state_dir: str | None = None, out_dir: str | None = None):
+                 span: BatchSpan = DEFAULT_SPAN, state_dir: str | None = None, out_dir: str | None = None,
+                 max_files: int | None = None):
         self.spark = spark
+        self.max_files = max_files
         self.sources = sources
         self.span = span
         tag = _source_tag(sources)
@@ -94,7 +97,7 @@ class StreamJob:
         return self.sources[kind][2]
 
     def stream(self) -> DataFrame:
-        parts = [envelope(table_stream(self.spark, folder, schema, glob), kind)
+        parts = [envelope(table_stream(self.spark, folder, schema, glob, self.max_files), kind)
                  for kind, (folder, glob, schema) in self.sources.items()]
         out = parts[0]
         for p in parts[1:]:
@@ -240,31 +243,30 @@ class IngestStream(StreamJob):
         return counts.join(F.broadcast(latest), "batch_date", "left_semi").select("batch_date", "output", "rows")
 
 
-def _sources(spark: SparkSession, root: str, kinds: tuple[str, ...]) -> dict:
-    store = FeedStore(spark, root)
-    out = {LISTING: (root, "feed_files.parquet", store.feed_files.schema)}
+def stream_sources(spark: SparkSession, root: str, kinds: tuple[str, ...]) -> dict:
+    out = {LISTING: (root, "feed_files*.parquet", SCHEMAS["feed_files"])}
     for kind in kinds:
-        out[kind] = (root, f"{kind}.parquet", store.table(kind).schema)
+        out[kind] = (root, f"{kind}*.parquet", SCHEMAS[kind])
     return out
 
 
 def stream_transfer_extract(spark: SparkSession, root: str) -> DataFrame:
     """Transfers produced continuously from the listing and movement-row streams under ``root``."""
-    job = TransferStream(spark, _sources(spark, root, ("stock_moves",)))
+    job = TransferStream(spark, stream_sources(spark, root, ("stock_moves",)))
     job.run()
     return job.result()
 
 
 def stream_order_numbering(spark: SparkSession, root: str) -> DataFrame:
     """Line numbers and order ids kept current from the listing and order-line streams under ``root``."""
-    job = NumberingStream(spark, _sources(spark, root, ("order_lines",)))
+    job = NumberingStream(spark, stream_sources(spark, root, ("order_lines",)))
     job.run()
     return job.result()
 
 
 def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The nightly outputs kept current from the listing stream under ``root``; rows per output."""
-    job = IngestStream(spark, _sources(spark, root, ()), root=root)
+    job = IngestStream(spark, stream_sources(spark, root, ()), root=root)
     job.run()
     return job.result()
 
