@@ -124,6 +124,16 @@ class DailyRun:
     def routed(self) -> DataFrame:
         return od.route_lines(self.cleaned)
 
+    @cached_property
+    def routed_unnumbered(self) -> DataFrame:
+        """The same rules without line numbers or order ids, for queries that never use them.
+
+        Numbering shuffles every order line; demand and shortfall only need a
+        partial aggregate, so they skip it.
+        """
+        screened = od.screen_lines(self.order_rows, self.store.account_map, self.rules)
+        return od.route_lines(od.clean_lines(screened, self.rules))
+
     # ---- documents ---------------------------------------------------------
 
     def review_header(self) -> DataFrame:
@@ -151,7 +161,7 @@ class DailyRun:
     # ---- stock -------------------------------------------------------------
 
     def warehouse_demand(self) -> DataFrame:
-        return st.warehouse_demand(self.routed)
+        return st.warehouse_demand(self.routed_unnumbered)
 
     def stock_shortfall(self) -> DataFrame:
         return st.stock_shortfall(self.warehouse_demand(), self.store.warehouse_stock)

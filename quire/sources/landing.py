@@ -9,7 +9,7 @@ step reads.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,28 +57,40 @@ def _name_keys(name: Column) -> tuple[Column, Column]:
     return feed, key
 
 
+def _run_date(feed: Column, key: Column, span: BatchSpan) -> Column:
+    """The run date a name's date text stands for, if it falls on a run date of the span.
+
+    Transaction names carry yyyyMMdd.  Stock names carry only MMdd; a span is
+    shorter than a year, so at most one of the (at most two) calendar years its
+    run dates touch gives a run date inside it.
+    """
+    first_run, last_run = span.first + timedelta(days=1), span.last + timedelta(days=1)
+
+    def in_span(d: Column) -> Column:
+        return F.when((d >= F.lit(first_run)) & (d <= F.lit(last_run)), d)
+
+    tx_date = F.when(F.regexp_like(key, F.lit("^[0-9]{8}$")), F.try_to_date(key, "yyyyMMdd"))
+    stock_dates = [F.when(F.regexp_like(key, F.lit("^[0-9]{4}$")),
+                          F.try_to_date(F.concat(F.lit(str(year)), key), "yyyyMMdd"))
+                   for year in sorted({first_run.year, last_run.year})]
+    stock_date = F.coalesce(*[in_span(d) for d in stock_dates])
+    return F.when(feed == "transactions", in_span(tx_date)).otherwise(stock_date)
+
+
 def match_feed_files(listing: DataFrame, span: BatchSpan = DEFAULT_SPAN) -> DataFrame:
     """Tag each listed file with its feed and batch; unmatched files are left out.
 
-    The listing is joined on the run-date text to a calendar of the span, which
-    has one row per day and feed kind and is broadcast.
+    A projection and a filter over the listing: the run date is read from the
+    name and kept when it is a run date of the span.
     """
-    spark = listing.sparkSession
-    cal = batch_calendar(spark, span)
-    keyed_cal = cal.select(
-        "batch_date", "run_date", "batch_label",
-        F.explode(F.array(
-            F.struct(F.lit("transactions").alias("feed"), F.date_format("run_date", "yyyyMMdd").alias("key")),
-            F.struct(F.lit("movements").alias("feed"), F.date_format("run_date", "MMdd").alias("key")),
-            F.struct(F.lit("positions").alias("feed"), F.date_format("run_date", "MMdd").alias("key")),
-        )).alias("k"),
-    ).select("batch_date", "run_date", "batch_label", "k.feed", "k.key")
     feed, key = _name_keys(file_name(F.col("path")))
     tagged = listing.select("path", "modification_time", "length", feed.alias("feed"), key.alias("key")) \
         .where(F.col("feed").isNotNull())
-    matched = tagged.join(F.broadcast(keyed_cal), ["feed", "key"], "inner")
-    return matched.select("path", "feed", "batch_date", "run_date", "batch_label",
-                          "modification_time", "length")
+    dated = tagged.withColumn("run_date", _run_date(F.col("feed"), F.col("key"), span)) \
+        .where(F.col("run_date").isNotNull())
+    return dated.select("path", "feed", F.date_sub("run_date", 1).alias("batch_date"), "run_date",
+                        F.date_format(F.date_sub("run_date", 1), "MMddyyyy").alias("batch_label"),
+                        "modification_time", "length")
 
 
 def latest_feed_file(matched: DataFrame) -> DataFrame:
