@@ -80,6 +80,33 @@ def report_ti(cleaned: DataFrame, items: DataFrame) -> DataFrame:
                       F.col("Qty").alias("QTY"), F.col("Acttype").alias("ACTTYPE"))
 
 
+def movement_report_counts(cleaned: DataFrame, items: DataFrame) -> DataFrame:
+    """Rows per batch of the six movement reports, from one pass over the cleaned movements.
+
+    A movement contributes one row per item-master row with its EAN, or one
+    row when there is none, exactly as the title join does; items are first
+    counted per key, so the join never multiplies movements.
+    """
+    per_item = items.groupBy(F.trim(F.col("ITEMNO")).alias("_item")).agg(F.count(F.lit(1)).alias("_n"))
+    weighted = (cleaned.select("batch_date", "Acttype", "WHS", F.col("EAN").cast("string").alias("_item"))
+                .join(per_item, "_item", "left")
+                .withColumn("_w", F.coalesce(F.col("_n"), F.lit(1))))
+    aggs = []
+    for name, spec in REPORTS.items():
+        if spec.query == "report_adjustments":
+            continue
+        codes, whs = MOVEMENT_FILTERS[spec.query]
+        cond = F.col("Acttype").isin(*codes)
+        if whs is not None:
+            cond = cond & (F.col("WHS") == whs)
+        aggs.append(F.sum(F.when(cond, F.col("_w")).otherwise(F.lit(0))).alias(name))
+    per_batch = weighted.groupBy("batch_date").agg(*aggs)
+    cells = [F.struct(F.lit(n).alias("report_name"), F.col(n).cast("bigint").alias("rows"))
+             for n, spec in REPORTS.items() if spec.query != "report_adjustments"]
+    return (per_batch.select("batch_date", F.explode(F.array(*cells)).alias("c"))
+            .select("batch_date", "c.report_name", "c.rows"))
+
+
 def report_adjustments(numbered: DataFrame, items: DataFrame) -> DataFrame:
     """Sales and return adjustment lines as landed, before any rule, with item-master titles.
 
@@ -107,6 +134,16 @@ class ReportSpec:
 
 STANDARD_COLUMNS = ("REASONCODE", "WHS", "EAN", "TITLE", "QTY")
 
+# Activity codes and warehouse (None: any) each movement report selects.
+MOVEMENT_FILTERS: dict[str, tuple[tuple[str, ...], str | None]] = {
+    "report_cc_ips": (("CC",), "IPS"),
+    "report_cc_ing": (("CC",), "ING"),
+    "report_oh_ips": (ON_HAND_CODES, "IPS"),
+    "report_oh_ing": (ON_HAND_CODES, "ING"),
+    "report_rr": (("RR",), None),
+    "report_ti": (("TI",), None),
+}
+
 # The reports the control table can switch on, with the header offset each
 # written report carries.
 REPORTS: dict[str, ReportSpec] = {

@@ -200,18 +200,15 @@ class DailyRun:
     def report(self, query: str) -> DataFrame:
         items = self.store.item_master
         if query == "report_adjustments":
-            return rp.report_adjustments(self.numbered, items)
+            return rp.report_adjustments(self.order_rows, items)
         return getattr(rp, query)(self.clean_moves, items)
 
     def report_counts(self) -> DataFrame:
-        """Rows per batch of every known report, for the gate."""
-        parts = [self.report(spec.query).groupBy("batch_date").agg(F.count(F.lit(1)).alias("rows"))
-                 .select("batch_date", F.lit(name).alias("report_name"), "rows")
-                 for name, spec in rp.REPORTS.items()]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        """Rows per batch of every known report, for the gate: one pass over movements, one over lines."""
+        adjustments = (self.report("report_adjustments").groupBy("batch_date")
+                       .agg(F.count(F.lit(1)).alias("rows"))
+                       .select("batch_date", F.lit("ADJ_S_R").alias("report_name"), "rows"))
+        return rp.movement_report_counts(self.clean_moves, self.store.item_master).unionByName(adjustments)
 
     def report_gate(self) -> DataFrame:
         names = rp.enabled_names(rp.enabled_reports(self.store.report_switches))

@@ -284,7 +284,7 @@ def run_reports(spark: SparkSession, root: str) -> DataFrame:
     reports = {}
     for name, spec in rp.REPORTS.items():
         if spec.query == "report_adjustments":
-            reports[name] = rp.report_adjustments(run.numbered, items)
+            reports[name] = rp.report_adjustments(run.order_rows, items)
         else:
             reports[name] = getattr(rp, spec.query)(moves, items)
     reports = {name: df.checkpoint() for name, df in reports.items()}
