@@ -294,3 +294,9 @@ def report_adjustments(spark: SparkSession, root: str) -> DataFrame:
     """Sales and return adjustment lines as landed, with item-master titles."""
     return _run(spark, root).report("report_adjustments")
 
+
+# The publishing and streaming jobs live beside their plans and are listed
+# here so every query function is reachable from this one module.
+PUBLISHING_JOBS = (archive_raw_feeds, export_from_staged, manual_rerun_day, nightly_batch, run_reports,
+                   sheet_manifest, stage_batch)
+STREAMING_JOBS = (incremental_ingest, stream_order_numbering, stream_transfer_extract)

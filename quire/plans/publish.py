@@ -13,11 +13,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.config import DEFAULT_RERUN_DAY, DEFAULT_SPAN, FEEDS, BatchSpan
+from quire.config import DEFAULT_RERUN_DAY, DEFAULT_SPAN, BatchSpan
 from quire.operators import documents as docs
 from quire.operators import movements as mv
 from quire.operators import orders as od
-from quire.operators import quality as qa
 from quire.operators import reports as rp
 from quire.operators import stock as st
 from quire.plans.daily import DailyRun

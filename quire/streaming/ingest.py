@@ -33,7 +33,7 @@ from quire.plans.daily import DailyRun
 from quire.plans.publish import publish_batches
 from quire.schemas import SCHEMAS
 from quire.session import checkpoint_dir, output_root
-from quire.sources.landing import latest_feed_file, match_feed_files, selected_rows
+from quire.sources.landing import latest_feed_file, match_feed_files, pin_selection, selected_rows
 from quire.sources.tables import FeedStore
 from quire.streaming.landed import LandedStore
 
@@ -57,13 +57,23 @@ def table_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: s
     return reader.load(folder)
 
 
-def envelope(df: DataFrame, kind: str) -> DataFrame:
-    return df.select(F.lit(kind).alias("kind"), F.to_json(F.struct(*df.columns)).alias("payload"))
+def envelope(df: DataFrame, kind: str, schemas: dict[str, T.StructType]) -> DataFrame:
+    """One stream's rows as envelopes: ``kind`` plus one typed struct column per kind, the others null.
+
+    Streams of different tables can then be unioned into one query without
+    serialising rows to text.
+    """
+    cols = [F.lit(kind).alias("kind")]
+    for name, schema in schemas.items():
+        if name == kind:
+            cols.append(F.struct(*[F.col(f.name) for f in schema.fields]).alias(name))
+        else:
+            cols.append(F.lit(None).cast(schema).alias(name))
+    return df.select(*cols)
 
 
-def open_envelopes(batch: DataFrame, kind: str, schema: T.StructType) -> DataFrame:
-    body = batch.where(F.col("kind") == kind).select(F.from_json("payload", schema).alias("r"))
-    return body.select("r.*")
+def open_envelopes(batch: DataFrame, kind: str) -> DataFrame:
+    return batch.where(F.col("kind") == kind).select(f"{kind}.*")
 
 
 def _selection_change(listing_now: DataFrame, listing_before: DataFrame, span: BatchSpan) -> DataFrame:
@@ -76,6 +86,10 @@ def _selection_change(listing_now: DataFrame, listing_before: DataFrame, span: B
     return joined.where(~F.col("now").eqNullSafe(F.col("was"))).select("batch_date", "feed")
 
 
+def _paths(selection: DataFrame, feed: str) -> list[str]:
+    return [r.path for r in selection.where(F.col("feed") == feed).select("path").collect()]
+
+
 class StreamJob:
     """Shared plumbing: envelopes in, landed store, selection before and after each epoch."""
 
@@ -97,7 +111,8 @@ class StreamJob:
         return self.sources[kind][2]
 
     def stream(self) -> DataFrame:
-        parts = [envelope(table_stream(self.spark, folder, schema, glob, self.max_files), kind)
+        schemas = {kind: schema for kind, (_, _, schema) in self.sources.items()}
+        parts = [envelope(table_stream(self.spark, folder, schema, glob, self.max_files), kind, schemas)
                  for kind, (folder, glob, schema) in self.sources.items()]
         out = parts[0]
         for p in parts[1:]:
@@ -111,9 +126,12 @@ class StreamJob:
         query.awaitTermination()
 
     def _on_batch(self, batch: DataFrame, epoch: int) -> None:
+        parallelism = self.spark.sparkContext.defaultParallelism
+        if batch.rdd.getNumPartitions() < parallelism:
+            batch = batch.repartition(parallelism)
         batch = batch.persist()
         for kind in self.sources:
-            rows = open_envelopes(batch, kind, self.schema(kind))
+            rows = open_envelopes(batch, kind)
             self.landed.append(rows, kind, epoch, ("path",) if kind != LISTING else ())
         batch.unpersist()
         listing_now = self.landed.read(LISTING, self.schema(LISTING), upto_epoch=epoch)
@@ -152,8 +170,9 @@ class TransferStream(StreamJob):
             return
         selection = latest_feed_file(match_feed_files(listing_now, self.span)) \
             .join(touched, "batch_date", "left_semi")
+        selection = pin_selection(selection, self.span)
         moves = self.landed.read("stock_moves", self.schema("stock_moves"), upto_epoch=epoch)
-        rows = selected_rows(moves, selection, "movements")
+        rows = selected_rows(moves, selection, "movements", _paths(selection, "movements"))
         extract = mv.transfer_extract(mv.clean_movements(rows))
         extract.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("batch_date", "path").parquet(f"{self.out}/transfer_extract")
@@ -184,8 +203,9 @@ class NumberingStream(StreamJob):
             return
         selection = latest_feed_file(match_feed_files(listing_now, self.span)) \
             .join(touched, "batch_date", "left_semi")
+        selection = pin_selection(selection, self.span)
         lines = self.landed.read("order_lines", self.schema("order_lines"), upto_epoch=epoch)
-        rows = selected_rows(lines, selection, "transactions").drop("run_date")
+        rows = selected_rows(lines, selection, "transactions", _paths(selection, "transactions")).drop("run_date")
         numbered = number_lines(rows).select("batch_date", "path", "line_no", "Ordnum", "Line_num", "Order_id")
         numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("batch_date", "path").parquet(f"{self.out}/number_order_lines")

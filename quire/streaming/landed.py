@@ -22,6 +22,11 @@ class LandedStore:
         return f"{self.base}/{name}"
 
     def append(self, df: DataFrame, name: str, epoch: int, partition_cols: tuple[str, ...] = ()) -> None:
+        """Write one epoch's rows, replacing whatever an earlier attempt of the same epoch wrote.
+
+        No shuffle: a landed file holds one feed file's rows, so each task
+        writes into few folders.
+        """
         (df.withColumn("_epoch", F.lit(epoch).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_cols, "_epoch").parquet(self.path(name)))
