@@ -24,8 +24,14 @@ def _field(i: int) -> Column:
 
 
 def _split(decoded: DataFrame) -> DataFrame:
+    """Non-empty lines with their fields, split once.
+
+    The split comes out of a one-element explode, so the optimizer cannot
+    substitute it into the acceptance tests and split each line once per test.
+    """
+    split_once = F.explode(F.array(F.split(F.col("text"), "\t", -1))).alias("_fields")
     return (decoded.where(F.col("text") != "")
-            .withColumn("_fields", F.split(F.col("text"), "\t", -1))
+            .select("path", "line_no", "text", split_once)
             .withColumn("field_count", F.size(F.col("_fields"))))
 
 
