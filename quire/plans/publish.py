@@ -20,7 +20,7 @@ from quire.operators import orders as od
 from quire.operators import reports as rp
 from quire.operators import stock as st
 from quire.plans.daily import DailyRun
-from quire.session import checkpoint_dir, output_root
+from quire.session import checkpoint_dir, output_root, stage_table
 from quire.sinks import text as tx
 from quire.sinks.datasets import run_concurrently, write_batches
 from quire.sources.landing import STANDARD_NAMES
@@ -70,9 +70,9 @@ class Published:
     def __init__(self, run: DailyRun):
         checkpoint_dir(run.spark)
         self.run = run
-        self.screened = run.screened.checkpoint()
+        self.screened = stage_table(run.screened, "screened")
         self.routed = od.route_lines(od.clean_lines(self.screened, run.rules).select(*od.CLEAN_COLUMNS))
-        self.moves = run.clean_moves.checkpoint()
+        self.moves = stage_table(run.clean_moves, "clean_movements")
         self.positions = run.position_rows
         extract = mv.transfer_extract(self.moves)
         demand = st.warehouse_demand(self.routed)
@@ -159,7 +159,7 @@ def publish_batches(run: DailyRun, batches: DataFrame, out: str) -> DataFrame:
     tasks.extend(_sheet_tasks(published, out))
     tasks.append(lambda: write_batches(run.feed_freshness(), f"{out}/freshness_warnings"))
     run_concurrently(tasks)
-    summary = _with_zero_counts(batches, _output_counts(published), NIGHTLY_OUTPUTS).checkpoint()
+    summary = stage_table(_with_zero_counts(batches, _output_counts(published), NIGHTLY_OUTPUTS), "run_counts")
     manifest_counts = docs.document_sheet_counts(published.routed).unionByName(
         docs.sheet_counts("TRANSFER_SAGE_UPLOAD", "Transfer", published.outputs["transfer_extract"]))
     run_concurrently([
@@ -214,7 +214,7 @@ def archive_selected(run: DailyRun, out: str) -> DataFrame:
 def archive_raw_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Keep every batch's untouched selected feed rows under standard names, replacing older copies."""
     run = DailyRun.open(spark, root)
-    return archive_selected(run, output_root(spark) + "/archive").checkpoint()
+    return stage_table(archive_selected(run, output_root(spark) + "/archive"), "archived")
 
 
 def stage_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -228,10 +228,10 @@ def stage_batch(spark: SparkSession, root: str) -> DataFrame:
     run = base.for_batches(batches)
     out = output_root(spark) + "/staging"
     write_batches(base.completeness, f"{out}/completeness_findings")
-    archived = archive_selected(run, f"{out}/archive").checkpoint()
+    archived = stage_table(archive_selected(run, f"{out}/archive"), "archived")
     feed_text = run.numbered_feed_text().withColumn("file", F.lit("IPS_DAILY.TXT"))
     tx.write_text_lines(feed_text, f"{out}/files", ["batch_date", "file"], ["line_no"])
-    fresh = run.feed_freshness().checkpoint()
+    fresh = stage_table(run.feed_freshness(), "freshness")
     write_batches(fresh, f"{out}/freshness_warnings")
     sel = run.selection.select("batch_date", "feed", "path")
     counts = archived.select("batch_date", "feed", "rows")
@@ -256,7 +256,7 @@ def export_from_staged(spark: SparkSession, root: str) -> DataFrame:
     """Sales and credit uploads from the staged daily table, with SQL null logic; the sheet manifest."""
     run = DailyRun.open(spark, root)
     checkpoint_dir(spark)
-    staged_all = run.routed.checkpoint()
+    staged_all = stage_table(run.routed, "routed")
     batches = staged_all.select("batch_date").distinct()
     staged = docs.staged_lines(staged_all)
     out = output_root(spark) + "/staged_export"
@@ -278,7 +278,7 @@ def run_reports(spark: SparkSession, root: str) -> DataFrame:
     """Gate the enabled reports per batch and write each passing report; one row per written report."""
     run = DailyRun.open(spark, root)
     checkpoint_dir(spark)
-    moves = run.clean_moves.checkpoint()
+    moves = stage_table(run.clean_moves, "clean_movements")
     items = run.store.item_master
     reports = {}
     for name, spec in rp.REPORTS.items():
@@ -286,12 +286,12 @@ def run_reports(spark: SparkSession, root: str) -> DataFrame:
             reports[name] = rp.report_adjustments(run.order_rows, items)
         else:
             reports[name] = getattr(rp, spec.query)(moves, items)
-    reports = {name: df.checkpoint() for name, df in reports.items()}
+    reports = {name: stage_table(df, name) for name, df in reports.items()}
     counts = _union([df.groupBy("batch_date").agg(F.count(F.lit(1)).alias("rows"))
                      .select("batch_date", F.lit(name).alias("report_name"), "rows")
                      for name, df in reports.items()])
     names = rp.enabled_names(rp.enabled_reports(run.store.report_switches))
-    gate = rp.report_gate(run.batches_with("movements", "transactions"), names, counts).checkpoint()
+    gate = stage_table(rp.report_gate(run.batches_with("movements", "transactions"), names, counts), "report_gate")
     out = output_root(spark) + "/reports"
     write_batches(gate, f"{out}/report_gate")
     failing = gate.where(F.col("status").isin("empty", "none")).select("batch_date").distinct()

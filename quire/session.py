@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings this library relies on: UTC timestamps, AQE re-planning (broadcast
 # only when a side is measured small, split skewed join partitions) and
@@ -73,3 +74,16 @@ def output_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return checkpoint_dir(spark) + "/quire-output"
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under a fresh folder in the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but stays columnar, so later
+    readers prune columns and push filters; a lost executor's work is re-read,
+    not recomputed.  Each call takes a new folder, so nothing stale is read.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/quire-staged/{uuid.uuid4().hex}/{name}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

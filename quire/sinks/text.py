@@ -81,8 +81,9 @@ def write_text_lines(lines: DataFrame, path: str, partition_cols: list[str], ord
     file is written by many tasks in parallel; its part files, taken in name
     order, hold its lines in order.
     """
-    n = partitions or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (lines.repartitionByRange(n, *partition_cols, *order_cols)
+    ranged = (lines.repartitionByRange(partitions, *partition_cols, *order_cols) if partitions
+              else lines.repartitionByRange(*partition_cols, *order_cols))
+    (ranged
      .sortWithinPartitions(*partition_cols, *order_cols)
      .select(*partition_cols, "text")
      .write.mode("overwrite").partitionBy(*partition_cols).text(path))
