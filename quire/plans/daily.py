@@ -193,7 +193,10 @@ class DailyRun:
         return mv.transfer_upload(self.transfer_extract())
 
     def feed_freshness(self) -> DataFrame:
-        return qa.feed_freshness(self.selection, self.store.stock_moves, self.store.stock_positions)
+        """Freshness of the selected stock files; only those files are scanned."""
+        moves = self.store.stock_moves.where(F.col("path").isin(self.selected_paths("movements")))
+        positions = self.store.stock_positions.where(F.col("path").isin(self.selected_paths("positions")))
+        return qa.feed_freshness(self.selection, moves, positions)
 
     # ---- reports -----------------------------------------------------------
 
