@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import contamination, language, packing
+from quire.llm import contamination, conversations, language, lines, packing, secrets
 
 # Labelled documents whose id hashes to this remainder never train a model.
 FOLDS, HELD_OUT_FOLD = 4, 2
@@ -48,3 +48,25 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         contamination.is_contaminated(F.col("n_words"), F.col("n_hit")).alias("contaminated"), "spans")
+
+
+def shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the lines that three or more of them share, as digests and keep bitmaps."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    kept = lines.without_shared_lines(documents)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"), "kept_runs")
+
+
+def found_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document: counts by pattern, a digest of their spans, and all spans."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    found = secrets.with_secrets(documents, secrets.train_character_models(documents)).select("doc_id", "secrets")
+    count = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == secrets.KINDS.index(kind))).cast("bigint")
+    base = F.filter("secrets", lambda x: x["kind"] < secrets.KINDS.index("random"))
+    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+                        F.sha2(secrets.spans_text(base), 256).alias("base_sha256"), secrets.spans_text(F.col("secrets")).alias("spans"))
+
+
+def rendered_chats(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged conversation that begins no longer one, as training text."""
+    return conversations.rendered_conversations(read_table(spark, root, "conversations"))
