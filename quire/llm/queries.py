@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import contamination, conversations, language, lines, packing, secrets
+from quire.llm import contamination, conversations, language, lines, packing, pages, secrets
 
 # Labelled documents whose id hashes to this remainder never train a model.
 FOLDS, HELD_OUT_FOLD = 4, 2
@@ -70,3 +70,9 @@ def found_secrets(spark: SparkSession, root: str) -> DataFrame:
 def rendered_chats(spark: SparkSession, root: str) -> DataFrame:
     """Every logged conversation that begins no longer one, as training text."""
     return conversations.rendered_conversations(read_table(spark, root, "conversations"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = pages.with_main_text(read_table(spark, root, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
