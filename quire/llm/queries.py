@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import contamination, conversations, language, lines, packing, pages, secrets
+from quire.llm import contamination, conversations, language, lines, near_duplicates, packing, pages, secrets
 
 # Labelled documents whose id hashes to this remainder never train a model.
 FOLDS, HELD_OUT_FOLD = 4, 2
@@ -76,3 +76,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     texts = pages.with_main_text(read_table(spark, root, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to, and whether it stands for it."""
+    classes = near_duplicates.near_duplicate_classes(read_table(spark, root, "documents"))
+    return classes.select("doc_id", "class_id", "kept")
