@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import contamination, conversations, language, lines, near_duplicates, packing, pages, secrets
+from quire.llm import contamination, conversations, language, lines, near_duplicates, packing, pages, passages, secrets
 
 # Labelled documents whose id hashes to this remainder never train a model.
 FOLDS, HELD_OUT_FOLD = 4, 2
@@ -82,3 +82,10 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The class of near duplicates that each document belongs to, and whether it stands for it."""
     classes = near_duplicates.near_duplicate_classes(read_table(spark, root, "documents"))
     return classes.select("doc_id", "class_id", "kept")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats passages of 100 bytes found earlier, and a digest of what is left."""
+    left = passages.without_repeats(read_table(spark, root, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, x: total + x["end"] - x["start"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "spans")
