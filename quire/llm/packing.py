@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import bisect
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -33,44 +34,60 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 REMEMBERED_WORDS = 400_000
 SLICE_BYTES = 8 << 20
 RANK_BITS = 42
+# Marks that end a word: after a letter, a run of them is split off by the tokenizer too.
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 _tokenizers: dict[int, "WordTokenizer"] = {}
 
 
+def _byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies write the bytes of non-ASCII letters: printable ones as they are, others from U+0100 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 class WordTokenizer:
-    """A tokenizer that drops white space, applied once to each distinct word."""
+    """A lower-casing tokenizer that drops white space, applied once to each distinct word."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        self.letters = _byte_letters()
         self.known: dict[str, bytes] = {"": b""}
 
-    def word_ids(self, words: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of every word."""
-        new = [w for w in words if w not in self.known]
-        made: dict[str, bytes] = {}
-        for low in range(0, len(new), 4096):
-            part = new[low:low + 4096]
-            encoded = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            at = np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(part) + 1)) * 4
-            ids = np.array(encoded.ids, "<u4").tobytes()
-            made.update((w, ids[a:b]) for w, a, b in zip(part, at[:-1].tolist(), at[1:].tolist()))
-        known = self.known
-        out = [known[w] if w in known else made[w] for w in words]
-        if len(known) < REMEMBERED_WORDS:
-            known.update(made)
-        return out
+    def _stem_ids(self, word: str) -> bytes:
+        if word in self.known:
+            return self.known[word]
+        # A word of Western European letters is one unit of the vocabulary's model; others need the tokenizer's own splitting.
+        if word.isalpha() and (word.isascii() or max(word) < "\u0100"):
+            written = word if word.isascii() else word.lower().encode().decode("latin-1").translate(self.letters)
+            ids = [token.id for token in self.model.tokenize(written)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        made = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self.known) < REMEMBERED_WORDS:
+            self.known[word] = made
+        return made
+
+    def word_ids(self, word: str) -> bytes:
+        """Little-endian 32-bit ids of one word without white space or A-Z."""
+        stem = word.rstrip(_MARKS)
+        if len(stem) < len(word) and stem.isalpha():
+            return self._stem_ids(stem) + self._stem_ids(word[len(stem):])
+        return self._stem_ids(word)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Rows first to last, their ids joined, and the bounds of each row's ids."""
         texts = texts.fill_null("")
         _, offsets = text_bytes(texts)
         for first, last in slices(offsets, SLICE_BYTES):
-            split = pc.ascii_split_whitespace(texts.slice(first, last - first))
+            split = pc.ascii_split_whitespace(pc.ascii_lower(texts.slice(first, last - first)))
             words = split.flatten().dictionary_encode()
-            by_word = self.word_ids(words.dictionary.to_pylist())
+            by_word = [self.word_ids(word) for word in words.dictionary.to_pylist()]
             sizes = np.array([len(b) for b in by_word], np.int64) // 4
             flat = np.frombuffer(b"".join(by_word), "<u4")
             code = words.indices.to_numpy()
