@@ -87,8 +87,9 @@ def movement_report_counts(cleaned: DataFrame, items: DataFrame) -> DataFrame:
     row when there is none, exactly as the title join does; items are first
     counted per key, so the join never multiplies movements.
     """
+    wanted = sorted({code for codes, _ in MOVEMENT_FILTERS.values() for code in codes})
     per_item = items.groupBy(F.trim(F.col("ITEMNO")).alias("_item")).agg(F.count(F.lit(1)).alias("_n"))
-    weighted = (cleaned.select("batch_date", "Acttype", "WHS", F.col("EAN").cast("string").alias("_item"))
+    weighted = (cleaned.where(F.col("Acttype").isin(*wanted)).select("batch_date", "Acttype", "WHS", F.col("EAN").cast("string").alias("_item"))
                 .join(per_item, "_item", "left")
                 .withColumn("_w", F.coalesce(F.col("_n"), F.lit(1))))
     aggs = []
@@ -114,9 +115,9 @@ def report_adjustments(numbered: DataFrame, items: DataFrame) -> DataFrame:
     each matching item gives a row.
     """
     adj = numbered.where(F.substring(F.col("Otypesra"), 1, 1).isin("S", "R")).drop("Title")
-    titles = items.select(F.regexp_replace(F.col("ITEMNO"), " +$", "").alias("_item"),
+    titles = items.select(F.rtrim(F.col("ITEMNO")).alias("_item"),
                           F.col("DESC").alias("TITLE"))
-    joined = adj.withColumn("_item", F.regexp_replace(F.col("ISBN"), " +$", "")) \
+    joined = adj.withColumn("_item", F.rtrim(F.col("ISBN"))) \
         .join(titles, "_item", "inner")
     return joined.select(
         "batch_date", "path", "line_no", pad_right(F.col("ISBN"), ITEM_WIDTH).alias("ISBN"), "TITLE",
@@ -172,23 +173,17 @@ def enabled_reports(switches: DataFrame) -> DataFrame:
             .where(F.col("report_name").isNotNull() & (F.col("report_name") != "")).distinct())
 
 
-def enabled_names(enabled: DataFrame, limit: int = 1000) -> list[str]:
-    """The enabled names, read once on the driver; the control table is a short fixed list."""
-    names = [r.report_name for r in enabled.limit(limit + 1).collect()]
-    if len(names) > limit:
-        raise ValueError(f"more than {limit} reports are switched on")
-    return sorted(names)
-
-
-def report_gate(batches: DataFrame, names: list[str], report_counts: DataFrame) -> DataFrame:
+def report_gate(batches: DataFrame, enabled: DataFrame, report_counts: DataFrame) -> DataFrame:
     """Status per batch and enabled report: ok, empty, unknown; 'none' when nothing is enabled.
 
+    ``enabled`` lists the names that are switched on (``report_name``), and
     ``report_counts`` holds (batch_date, report_name, rows) for the known
     reports that have rows; ``batches`` has one row per day.
     """
     known = F.col("report_name").isin(*REPORTS.keys())
-    listed = [F.lit(n) for n in names] or [F.lit(None).cast("string")]
-    per_batch = batches.select("batch_date", F.explode(F.array(*listed)).alias("report_name"))
+    # Every batch is checked for every enabled report: the result has exactly these rows.
+    per_batch = (batches.select("batch_date", F.lit(1).alias("_all"))
+                 .join(enabled.select("report_name", F.lit(1).alias("_all")), "_all", "left").drop("_all"))
     joined = per_batch.join(report_counts, ["batch_date", "report_name"], "left")
     status = (F.when(F.col("report_name").isNull(), F.lit("none"))
               .when(~known, F.lit("unknown"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.config import RULES
+from quire.session import stage_table
 
 # Width of a bucket of line numbers: 2**16 consecutive positions.
 BUCKET_BITS = 16
@@ -74,13 +75,14 @@ def sorted_ordinal(df: DataFrame, group: list[str], order_cols: list[str], out:
     """Add ``out``: the 1-based position within ``group`` when rows are sorted by ``order_cols``.
 
     Works for any sortable keys.  Rows are range-partitioned on the group and
-    sort keys, so a large group spreads over many tasks; each task counts its
-    rows per group, the small table of counts (tasks times groups that cross a
+    sort keys, so a large group spreads over many tasks, and written with their
+    partition once: sampled boundaries differ between two evaluations of one plan.
+    Each partition counts its rows per group, the small table of counts (tasks times groups that cross a
     task boundary) gets running offsets, and each row adds its position inside
     its task.  ``order_cols`` must make rows distinct within a group.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *group, *order_cols).withColumn("_pid", F.spark_partition_id())
+    ranged = stage_table(df.repartitionByRange(n, *group, *order_cols).withColumn("_pid", F.spark_partition_id()), "ordered")
     counts = ranged.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_pn"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group, "_pid", F.coalesce(F.sum("_pn").over(before), F.lit(0)).alias("_po"))

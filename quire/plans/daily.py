@@ -214,8 +214,8 @@ class DailyRun:
         return rp.movement_report_counts(self.clean_moves, self.store.item_master).unionByName(adjustments)
 
     def report_gate(self) -> DataFrame:
-        names = rp.enabled_names(rp.enabled_reports(self.store.report_switches))
-        return rp.report_gate(self.batches_with("movements", "transactions"), names, self.report_counts())
+        enabled = rp.enabled_reports(self.store.report_switches)
+        return rp.report_gate(self.batches_with("movements", "transactions"), enabled, self.report_counts())
 
     # ---- extracts as text --------------------------------------------------
 

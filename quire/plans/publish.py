@@ -22,8 +22,8 @@ from quire.operators import stock as st
 from quire.plans.daily import DailyRun
 from quire.session import checkpoint_dir, output_root, stage_table
 from quire.sinks import text as tx
-from quire.sinks.datasets import run_concurrently, write_batches
-from quire.sources.landing import STANDARD_NAMES
+from quire.sinks.datasets import read_written, run_concurrently, write_batches
+from quire.sources.landing import STANDARD_NAMES, batch_calendar
 
 NIGHTLY_OUTPUTS = ("transfer_extract", "transfer_upload", "review_header", "review_detail", "credit_header",
                    "credit_detail", "sales_header", "sales_detail", "stock_shortfall", "locked_stock",
@@ -38,12 +38,13 @@ SHEET_ORDER = {
 }
 
 
-def _days_frame(spark: SparkSession, days: DataFrame, limit: int = 3660) -> DataFrame:
-    """Pin a small set of batch days: read once on the driver (bounded by the span) and rebuilt."""
-    values = [r.batch_date for r in days.select("batch_date").distinct().limit(limit + 1).collect()]
-    if len(values) > limit:
-        raise ValueError("too many batch days for one run")
-    return spark.createDataFrame([(d,) for d in sorted(values)], "batch_date date")
+def _days(batches: DataFrame) -> list[date]:
+    """The batch days of a run; a span bounds their number."""
+    return sorted(r.batch_date for r in batches.select("batch_date").distinct().collect())
+
+
+def _days_frame(spark: SparkSession, days: list[date]) -> DataFrame:
+    return spark.createDataFrame([(d,) for d in days], "batch_date date")
 
 
 def _counts(df: DataFrame, name: str) -> DataFrame:
@@ -71,7 +72,7 @@ class Published:
         checkpoint_dir(run.spark)
         self.run = run
         self.screened = stage_table(run.screened, "screened")
-        self.routed = od.route_lines(od.clean_lines(self.screened, run.rules).select(*od.CLEAN_COLUMNS))
+        self.routed = stage_table(od.route_lines(od.clean_lines(self.screened, run.rules).select(*od.CLEAN_COLUMNS)), "routed")
         self.moves = stage_table(run.clean_moves, "clean_movements")
         self.positions = run.position_rows
         extract = mv.transfer_extract(self.moves)
@@ -114,15 +115,24 @@ class Published:
         return _union([tx.extract_lines(rows, spec, batches) for spec, rows in plans])
 
 
-def _sheet_tasks(published: Published, out: str) -> list:
+def _sheet_task(df: DataFrame, sheet: str, path: str, days: list[date]):
+    """A write of one sheet as text cells, sorted by its numbers before they become text."""
+    keys = {f"_order{i}": F.col(c) for i, c in enumerate(SHEET_ORDER[sheet])}
+    cells = df.withColumns(keys).drop("path", "line_no")
+    text = docs.sheet_as_text(cells, keep=("batch_date", *keys))
+    return lambda: write_batches(text, path, days, sort_cols=tuple(keys), hidden=tuple(keys))
+
+
+def _companion_tasks(spark: SparkSession, out: str, days: list[date]) -> list:
+    """Writes of the header-only sheets that the credit import requires, one empty table for each batch."""
+    return [lambda d=df, p=f"{out}/CR_SAGE_UPLOAD/{sheet}/batch_date={day}": d.write.mode("overwrite").parquet(p)
+            for sheet, df in docs.credit_companion_sheets(spark).items() for day in days]
+
+
+def _sheet_tasks(published: Published, out: str, days: list[date]) -> list:
     """Write tasks for the four upload workbooks as all-text sheet tables."""
-    tasks = []
-    for (workbook, sheet), df in published.sheets().items():
-        order = SHEET_ORDER[sheet]
-        body = df.drop("path") if sheet == "Transfer" else df
-        text = docs.sheet_as_text(body, keep=("batch_date", "line_no") if sheet == "Transfer" else ("batch_date",))
-        tasks.append(lambda t=text, p=f"{out}/workbooks/{workbook}/{sheet}", o=order: write_batches(t, p, sort_cols=o))
-    return tasks
+    tasks = [_sheet_task(df, sheet, f"{out}/workbooks/{workbook}/{sheet}", days) for (workbook, sheet), df in published.sheets().items()]
+    return tasks + _companion_tasks(published.run.spark, f"{out}/workbooks", days)
 
 
 def _output_counts(published: Published) -> DataFrame:
@@ -147,24 +157,30 @@ def _output_counts(published: Published) -> DataFrame:
                    _counts(published.remapped(), "remapped")])
 
 
-def publish_batches(run: DailyRun, batches: DataFrame, out: str) -> DataFrame:
-    """Write every nightly output of ``batches`` and return rows per batch and output."""
+def publish_batches(run: DailyRun, batches: DataFrame, out: str, cleared: list[date] | None = None) -> DataFrame:
+    """Write every nightly output of ``batches`` and return rows per batch and output.
+
+    Earlier outputs of these batches are replaced, also by nothing, and those of the
+    ``cleared`` days are emptied.
+    """
+    days = _days(batches)
+    replaced = sorted({*days, *(cleared or ())})
     spark = run.spark
     published = Published(run)
-    tasks = [lambda d=df, p=f"{out}/{name}": write_batches(d, p) for name, df in published.outputs.items()]
-    tasks.append(lambda: write_batches(published.routed.drop("doc_type"), f"{out}/IPS_DAILY"))
-    tasks.append(lambda: write_batches(published.moves, f"{out}/IPS_INV"))
+    tasks = [lambda d=df, p=f"{out}/{name}": write_batches(d, p, replaced) for name, df in published.outputs.items()]
+    tasks.append(lambda: write_batches(published.routed.drop("doc_type"), f"{out}/IPS_DAILY", replaced))
+    tasks.append(lambda: write_batches(published.moves, f"{out}/IPS_INV", replaced))
     lines = published.extract_lines(batches)
-    tasks.append(lambda: tx.write_text_lines(lines, f"{out}/files", ["batch_date", "file"], ["line"]))
-    tasks.extend(_sheet_tasks(published, out))
-    tasks.append(lambda: write_batches(run.feed_freshness(), f"{out}/freshness_warnings"))
+    tasks.append(lambda: tx.write_text_lines(lines, f"{out}/files", replaced, "line"))
+    tasks.extend(_sheet_tasks(published, out, replaced))
+    tasks.append(lambda: write_batches(run.feed_freshness(), f"{out}/freshness_warnings", replaced))
     run_concurrently(tasks)
     summary = stage_table(_with_zero_counts(batches, _output_counts(published), NIGHTLY_OUTPUTS), "run_counts")
     manifest_counts = docs.document_sheet_counts(published.routed).unionByName(
         docs.sheet_counts("TRANSFER_SAGE_UPLOAD", "Transfer", published.outputs["transfer_extract"]))
     run_concurrently([
-        lambda: write_batches(summary, f"{out}/run_counts"),
-        lambda: write_batches(docs.sheet_manifest(batches, manifest_counts, docs.WORKBOOKS), f"{out}/sheet_manifest"),
+        lambda: write_batches(summary, f"{out}/run_counts", replaced),
+        lambda: write_batches(docs.sheet_manifest(batches, manifest_counts, docs.WORKBOOKS), f"{out}/sheet_manifest", replaced),
     ])
     return summary
 
@@ -175,9 +191,9 @@ def nightly_batch(spark: SparkSession, root: str, span: BatchSpan = DEFAULT_SPAN
     Batches with a completeness finding are skipped and write nothing.
     """
     base = DailyRun.open(spark, root, span=span)
-    batches = _days_frame(spark, base.complete)
+    batches = _days_frame(spark, _days(base.complete))
     out = output_root(spark) + "/nightly"
-    write_batches(base.completeness, f"{out}/completeness_findings")
+    write_batches(base.completeness, f"{out}/completeness_findings", _days(batch_calendar(spark, span)))
     return publish_batches(base.for_batches(batches), batches, out)
 
 
@@ -194,15 +210,16 @@ def manual_rerun_day(spark: SparkSession, root: str, day: date = DEFAULT_RERUN_D
 
 # ---- staging -----------------------------------------------------------------
 
-def archive_selected(run: DailyRun, out: str) -> DataFrame:
+def archive_selected(run: DailyRun, out: str, days: list[date]) -> DataFrame:
     """Archive each batch's selected raw rows under the standard feed names; rows per batch and feed."""
     sources = {"transactions": run.order_rows, "movements": run.move_rows.drop("run_date"),
                "positions": run.position_rows}
     counts = []
-    run_concurrently([lambda r=rows, p=f"{out}/{STANDARD_NAMES[feed]}": write_batches(r, p)
+    run_concurrently([lambda r=rows, p=f"{out}/{STANDARD_NAMES[feed]}": write_batches(r, p, days)
                       for feed, rows in sources.items()])
     for feed, rows in sources.items():
-        counts.append(rows.groupBy("batch_date").agg(F.count(F.lit(1)).alias("rows"))
+        written = read_written(run.spark, f"{out}/{STANDARD_NAMES[feed]}", "batch_date date")
+        counts.append(written.where(F.col("batch_date").isin(days)).groupBy("batch_date").agg(F.count(F.lit(1)).alias("rows"))
                       .select("batch_date", F.lit(feed).alias("feed"), "rows"))
     sel = run.selection.select("batch_date", "feed", "path")
     names = run.spark.createDataFrame(list(STANDARD_NAMES.items()), "feed string, standard_name string")
@@ -214,7 +231,7 @@ def archive_selected(run: DailyRun, out: str) -> DataFrame:
 def archive_raw_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Keep every batch's untouched selected feed rows under standard names, replacing older copies."""
     run = DailyRun.open(spark, root)
-    return stage_table(archive_selected(run, output_root(spark) + "/archive"), "archived")
+    return stage_table(archive_selected(run, output_root(spark) + "/archive", _days(batch_calendar(spark, run.span))), "archived")
 
 
 def stage_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -224,15 +241,16 @@ def stage_batch(spark: SparkSession, root: str) -> DataFrame:
     for the stock feeds, the freshness warning.
     """
     base = DailyRun.open(spark, root)
-    batches = _days_frame(spark, base.complete)
-    run = base.for_batches(batches)
+    run = base.for_batches(_days_frame(spark, _days(base.complete)))
+    # Days that became incomplete lose what an earlier run staged for them.
+    days = _days(batch_calendar(spark, base.span))
     out = output_root(spark) + "/staging"
-    write_batches(base.completeness, f"{out}/completeness_findings")
-    archived = stage_table(archive_selected(run, f"{out}/archive"), "archived")
+    write_batches(base.completeness, f"{out}/completeness_findings", days)
+    archived = stage_table(archive_selected(run, f"{out}/archive", days), "archived")
     feed_text = run.numbered_feed_text().withColumn("file", F.lit("IPS_DAILY.TXT"))
-    tx.write_text_lines(feed_text, f"{out}/files", ["batch_date", "file"], ["line_no"])
+    tx.write_text_lines(feed_text, f"{out}/files", days, "line_no")
     fresh = stage_table(run.feed_freshness(), "freshness")
-    write_batches(fresh, f"{out}/freshness_warnings")
+    write_batches(fresh, f"{out}/freshness_warnings", days)
     sel = run.selection.select("batch_date", "feed", "path")
     counts = archived.select("batch_date", "feed", "rows")
     return (sel.join(counts, ["batch_date", "feed"], "left")
@@ -267,52 +285,50 @@ def export_from_staged(spark: SparkSession, root: str) -> DataFrame:
         ("CR_SAGE_UPLOAD", "Credit_Debit_Details"): docs.staged_credit_detail(staged),
     }
     counts = [docs.sheet_counts(workbook, sheet, df) for (workbook, sheet), df in sheets.items()]
-    run_concurrently([lambda d=docs.sheet_as_text(df), p=f"{out}/{workbook}/{sheet}", o=SHEET_ORDER[sheet]:
-                      write_batches(d, p, sort_cols=o) for (workbook, sheet), df in sheets.items()])
+    days = _days(batch_calendar(spark, run.span))
+    run_concurrently([_sheet_task(df, sheet, f"{out}/{workbook}/{sheet}", days) for (workbook, sheet), df in sheets.items()]
+                     + _companion_tasks(spark, out, _days(batches)))
     manifest = docs.sheet_manifest(batches, _union(counts), docs.STAGED_WORKBOOKS)
-    write_batches(manifest, f"{out}/sheet_manifest")
+    write_batches(manifest, f"{out}/sheet_manifest", days)
     return manifest.select("batch_date", "workbook", "sheet", "position", "rows", "named_range")
 
 
 def run_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Gate the enabled reports per batch and write each passing report; one row per written report."""
+    """Gate the enabled reports per batch and write each passing report; one row per written report.
+
+    A batch with an empty enabled report fails: none of its reports is written, and
+    those of an earlier run are emptied.  The gate is written with the reason.
+    """
     run = DailyRun.open(spark, root)
-    checkpoint_dir(spark)
-    moves = stage_table(run.clean_moves, "clean_movements")
     items = run.store.item_master
-    reports = {}
-    for name, spec in rp.REPORTS.items():
-        if spec.query == "report_adjustments":
-            reports[name] = rp.report_adjustments(run.order_rows, items)
-        else:
-            reports[name] = getattr(rp, spec.query)(moves, items)
-    reports = {name: stage_table(df, name) for name, df in reports.items()}
-    counts = _union([df.groupBy("batch_date").agg(F.count(F.lit(1)).alias("rows"))
-                     .select("batch_date", F.lit(name).alias("report_name"), "rows")
-                     for name, df in reports.items()])
-    names = rp.enabled_names(rp.enabled_reports(run.store.report_switches))
-    gate = stage_table(rp.report_gate(run.batches_with("movements", "transactions"), names, counts), "report_gate")
+    enabled = rp.enabled_reports(run.store.report_switches)
+    known = [r.report_name for r in enabled.where(F.col("report_name").isin(*rp.REPORTS)).collect()]
+    moves = stage_table(run.clean_moves, "clean_movements")
+    reports: dict[str, DataFrame] = {}
+
+    def build(name: str) -> None:
+        query = rp.REPORTS[name].query
+        rows = rp.report_adjustments(run.order_rows, items) if query == "report_adjustments" else getattr(rp, query)(moves, items)
+        reports[name] = stage_table(rows, name)
+
+    run_concurrently([lambda n=name: build(n) for name in known])
+    none = spark.createDataFrame([], "batch_date date, report_name string, rows bigint")
+    counts = _union([none, *(df.groupBy("batch_date").agg(F.count(F.lit(1)).alias("rows"))
+                             .select("batch_date", F.lit(name).alias("report_name"), "rows") for name, df in reports.items())])
+    gate = stage_table(rp.report_gate(run.batches_with("movements", "transactions"), enabled, counts), "report_gate")
     out = output_root(spark) + "/reports"
-    write_batches(gate, f"{out}/report_gate")
+    days = _days(batch_calendar(spark, run.span))
     failing = gate.where(F.col("status").isin("empty", "none")).select("batch_date").distinct()
-    passing = gate.join(failing, "batch_date", "left_anti")
-    ok = passing.where(F.col("status") == "ok")
-    summaries = []
-    tasks = []
-    for name in names:
-        spec = rp.REPORTS.get(name)
-        if spec is None:
-            continue
-        df = reports[name]
+    ok = gate.join(failing, "batch_date", "left_anti").where(F.col("status") == "ok")
+    tasks = [lambda: write_batches(gate, f"{out}/report_gate", days)]
+    summaries = [spark.createDataFrame([], "batch_date date, report string, rows bigint, header_offset int, columns string")]
+    for name in sorted(reports):
+        spec, df = rp.REPORTS[name], reports[name]
         cols = rp.report_columns(df, spec)
-        batches = ok.where(F.col("report_name") == name).select("batch_date")
-        rows = df.join(F.broadcast(batches), "batch_date", "left_semi")
-        tasks.append(lambda d=rows.select("batch_date", *cols), p=f"{out}/{name}": write_batches(d, p))
-        summaries.append(ok.where(F.col("report_name") == name).select(
-            "batch_date", F.lit(name).alias("report"), "rows",
-            F.lit(spec.header_offset).alias("header_offset"), F.lit(",".join(cols)).alias("columns")))
+        mine = ok.where(F.col("report_name") == name)
+        rows = df.join(mine.select("batch_date"), "batch_date", "left_semi").select("batch_date", *cols)
+        tasks.append(lambda d=rows, p=f"{out}/{name}": write_batches(d, p, days))
+        summaries.append(mine.select("batch_date", F.lit(name).alias("report"), "rows",
+                                     F.lit(spec.header_offset).alias("header_offset"), F.lit(",".join(cols)).alias("columns")))
     run_concurrently(tasks)
-    if not summaries:
-        return spark.createDataFrame([], "batch_date date, report string, rows bigint, header_offset int, "
-                                         "columns string")
     return _union(summaries)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import types as T
 from quire.functions.text import blank_if_null, csv_field, decimal_trimmed_text, integer_text
 from quire.operators.orders import ORDER_FIELDS
 from quire.operators.sequencing import ordinal_within, sorted_ordinal
+from quire.sinks.datasets import write_batches
 
 
 def _value_text(field: T.StructField):
@@ -73,17 +75,7 @@ def numbered_feed_text(numbered: DataFrame) -> DataFrame:
     return numbered.select("batch_date", "path", "line_no", F.concat_ws("\t", *parts).alias("text"))
 
 
-def write_text_lines(lines: DataFrame, path: str, partition_cols: list[str], order_cols: list[str],
-                     partitions: int | None = None) -> None:
-    """Write lines as text files, one folder per partition value.
-
-    Rows are range-partitioned on the partition and order columns, so a large
-    file is written by many tasks in parallel; its part files, taken in name
-    order, hold its lines in order.
-    """
-    ranged = (lines.repartitionByRange(partitions, *partition_cols, *order_cols) if partitions
-              else lines.repartitionByRange(*partition_cols, *order_cols))
-    (ranged
-     .sortWithinPartitions(*partition_cols, *order_cols)
-     .select(*partition_cols, "text")
-     .write.mode("overwrite").partitionBy(*partition_cols).text(path))
+def write_text_lines(lines: DataFrame, path: str, days: list[date], order_col: str) -> None:
+    """Write lines as text files, one folder per batch and file; part files in name order hold the lines in order."""
+    kept = lines.select("batch_date", "file", order_col, "text")
+    write_batches(kept, path, days, ("batch_date", "file"), (order_col,), hidden=(order_col,), fmt="text")

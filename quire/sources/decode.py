@@ -24,21 +24,10 @@ def drop_trailing_cr(text: Column) -> Column:
     return F.regexp_replace(text, r"\r\z", "")
 
 
-# Largest number of non-UTF-8 files handled as a literal set; beyond it the
-# per-file flag is joined back instead.
-LITERAL_PATH_LIMIT = 100_000
-
-
 def _valid_line():
     return F.is_valid_utf8(F.col("line").cast("string"))
 
 
-def non_utf8_files(lines: DataFrame) -> DataFrame:
-    """Paths with at least one line that is not valid UTF-8 (partial aggregate per task)."""
-    return (lines.groupBy("path").agg(F.bool_and(_valid_line()).alias("_utf8"))
-            .where(~F.col("_utf8")).select("path"))
-
-
 def _decode(df: DataFrame, utf8: Column) -> DataFrame:
     cp1252 = F.translate(F.decode(F.col("line"), "ISO-8859-1"), LATIN1_C1, CP1252_C1)
     raw = F.when(utf8, F.col("line").cast("string")).otherwise(cp1252)
@@ -46,18 +35,13 @@ def _decode(df: DataFrame, utf8: Column) -> DataFrame:
                      F.when(utf8, F.lit("utf-8")).otherwise(F.lit("cp1252")).alias("encoding"))
 
 
-def decode_feed_text(lines: DataFrame, literal_limit: int = LITERAL_PATH_LIMIT) -> DataFrame:
+def decode_feed_text(lines: DataFrame) -> DataFrame:
     """One decoded row per raw line: path, line_no, text, encoding ('utf-8' or 'cp1252').
 
-    Validity is decided per file by an aggregate (partial per task, so a large
-    file is never gathered in one place).  The files that fail are few, so
-    their paths are read once and applied as a literal set, which keeps
-    decoding and any later parsing in one stage; past ``literal_limit`` files
-    the flag is joined back on ``path`` instead.
+    Validity is decided per file by an aggregate, partial per task, so a large file
+    is never gathered in one place.  The flags, one row for each file, are joined
+    back; Spark broadcasts them when it measures them small.
     """
-    bad = [r.path for r in non_utf8_files(lines).limit(literal_limit + 1).collect()]
-    if len(bad) <= literal_limit:
-        return _decode(lines, ~F.col("path").isin(bad) if bad else F.lit(True))
     per_file = lines.groupBy("path").agg(F.bool_and(_valid_line()).alias("_utf8"))
     return _decode(lines.join(per_file, "path", "inner"), F.col("_utf8"))
 

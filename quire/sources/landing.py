@@ -80,13 +80,15 @@ def _run_date(feed: Column, key: Column, span: BatchSpan) -> Column:
 def match_feed_files(listing: DataFrame, span: BatchSpan = DEFAULT_SPAN) -> DataFrame:
     """Tag each listed file with its feed and batch; unmatched files are left out.
 
-    A projection and a filter over the listing: the run date is read from the
-    name and kept when it is a run date of the span.
+    The run date is read from the name and kept when it is a run date of the span.
+    Name parts and date come out of one-element explodes, so the optimizer does not
+    copy their long expressions into every later use.
     """
     feed, key = _name_keys(file_name(F.col("path")))
-    tagged = listing.select("path", "modification_time", "length", feed.alias("feed"), key.alias("key")) \
-        .where(F.col("feed").isNotNull())
-    dated = tagged.withColumn("run_date", _run_date(F.col("feed"), F.col("key"), span)) \
+    parts = F.explode(F.array(F.struct(feed.alias("feed"), key.alias("key")))).alias("name")
+    tagged = listing.select("path", "modification_time", "length", parts).where(F.col("name.feed").isNotNull())
+    run_date = F.explode(F.array(_run_date(F.col("name.feed"), F.col("name.key"), span))).alias("run_date")
+    dated = tagged.select("path", "modification_time", "length", F.col("name.feed").alias("feed"), run_date) \
         .where(F.col("run_date").isNotNull())
     return dated.select("path", "feed", F.date_sub("run_date", 1).alias("batch_date"), "run_date",
                         F.date_format(F.date_sub("run_date", 1), "MMddyyyy").alias("batch_label"),

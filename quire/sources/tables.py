@@ -90,12 +90,3 @@ def read_jdbc_lookup(spark: SparkSession, url: str, query: str, properties: dict
         for key, value in (properties or {}).items():
             reader = reader.option(key, value)
     return reader.load()
-
-
-# The three lookup reads of each run: account cross-reference, item master and
-# on-hand stock at the main warehouse, as the accounting database names them.
-LOOKUP_QUERIES: dict[str, str] = {
-    "account_map": "SELECT Billto, Ssacct FROM crossref",
-    "item_master": 'SELECT ITEMNO, "DESC" FROM ICITEM',
-    "warehouse_stock": "SELECT ISBN, INGOH FROM INGQTY",
-}

@@ -1,7 +1,7 @@
 """Incremental processing of landing feeds with Structured Streaming.
 
 The landing listing and the feed rows arrive as file streams.  They are read
-as one stream of envelopes (kind, payload as JSON) so one ``foreachBatch``
+as one stream of envelopes (kind and one typed struct per table) so one ``foreachBatch``
 sees every arrival in order.  Each micro-batch
 
 1. appends what arrived to the landed store, idempotently per epoch;
@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +32,7 @@ from quire.plans.daily import DailyRun
 from quire.plans.publish import publish_batches
 from quire.schemas import SCHEMAS
 from quire.session import checkpoint_dir, output_root
+from quire.sinks.datasets import read_written
 from quire.sources.landing import latest_feed_file, match_feed_files, pin_selection, selected_rows
 from quire.sources.tables import FeedStore
 from quire.streaming.landed import LandedStore
@@ -48,13 +48,11 @@ def _source_tag(sources: dict) -> str:
 
 def table_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
                  max_files: int | None = None) -> DataFrame:
-    """A file stream of Parquet files under ``folder`` (optionally only names matching ``glob``)."""
+    """A file stream of the Parquet files under ``folder``, or of those files and folders in it whose names match ``glob``."""
     reader = spark.readStream.format("parquet").schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.load(folder)
+    return reader.load(f"{folder.rstrip('/')}/{glob}" if glob else folder)
 
 
 def envelope(df: DataFrame, kind: str, schemas: dict[str, T.StructType]) -> DataFrame:
@@ -126,14 +124,9 @@ class StreamJob:
         query.awaitTermination()
 
     def _on_batch(self, batch: DataFrame, epoch: int) -> None:
-        parallelism = self.spark.sparkContext.defaultParallelism
-        if batch.rdd.getNumPartitions() < parallelism:
-            batch = batch.repartition(parallelism)
-        batch = batch.persist()
         for kind in self.sources:
             rows = open_envelopes(batch, kind)
             self.landed.append(rows, kind, epoch, ("path",) if kind != LISTING else ())
-        batch.unpersist()
         listing_now = self.landed.read(LISTING, self.schema(LISTING), upto_epoch=epoch)
         listing_before = self.landed.read(LISTING, self.schema(LISTING), before_epoch=epoch)
         self.process(epoch, listing_now, listing_before)
@@ -176,18 +169,14 @@ class TransferStream(StreamJob):
         extract = mv.transfer_extract(mv.clean_movements(rows))
         extract.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("batch_date", "path").parquet(f"{self.out}/transfer_extract")
-        selection.write.mode("overwrite").parquet(f"{self.state}/selection/epoch={epoch}")
 
     def result(self) -> DataFrame:
         listing = self.landed.read(LISTING, self.schema(LISTING))
         current = latest_feed_file(match_feed_files(listing, self.span)).where(F.col("feed") == "movements")
         cols = ["batch_date", "path", "line_no", "linenum", "Ean", "Fromloc", "Toloc", "Qty", "Ponum", "Qtyreq"]
-        try:
-            written = self.spark.read.parquet(f"{self.out}/transfer_extract")
-        except AnalysisException:
-            return self.spark.createDataFrame([], "batch_date date, path string, line_no bigint, linenum string, "
-                                                  "Ean bigint, Fromloc string, Toloc string, Qty bigint, "
-                                                  "Ponum string, Qtyreq bigint")
+        written = read_written(self.spark, f"{self.out}/transfer_extract",
+                               "batch_date date, path string, line_no bigint, linenum string, Ean bigint, "
+                               "Fromloc string, Toloc string, Qty bigint, Ponum string, Qtyreq bigint")
         return written.join(F.broadcast(current.select("batch_date", "path")), ["batch_date", "path"],
                             "left_semi").select(*cols)
 
@@ -213,11 +202,8 @@ class NumberingStream(StreamJob):
     def result(self) -> DataFrame:
         listing = self.landed.read(LISTING, self.schema(LISTING))
         current = latest_feed_file(match_feed_files(listing, self.span)).where(F.col("feed") == "transactions")
-        try:
-            written = self.spark.read.parquet(f"{self.out}/number_order_lines")
-        except AnalysisException:
-            return self.spark.createDataFrame([], "batch_date date, path string, line_no bigint, Ordnum string, "
-                                                  "Line_num int, Order_id bigint")
+        written = read_written(self.spark, f"{self.out}/number_order_lines",
+                               "batch_date date, path string, line_no bigint, Ordnum string, Line_num int, Order_id bigint")
         return written.join(F.broadcast(current.select("batch_date", "path")), ["batch_date", "path"],
                             "left_semi").select("batch_date", "path", "line_no", "Ordnum", "Line_num", "Order_id")
 
@@ -243,10 +229,10 @@ class IngestStream(StreamJob):
         gone_values = [r.batch_date for r in changed.join(complete, "batch_date", "left_anti").collect()]
         status = self.spark.createDataFrame([(d, True) for d in redo_values] + [(d, False) for d in gone_values],
                                             "batch_date date, published boolean")
-        if redo_values:
+        if redo_values or gone_values:
             redo = self.spark.createDataFrame([(d,) for d in sorted(redo_values)], "batch_date date")
             run = DailyRun(FeedStore(self.spark, self.root), self.span, feed_files=listing_now).for_batches(redo)
-            publish_batches(run, redo, self.out)
+            publish_batches(run, redo, self.out, cleared=gone_values)
         self.landed.append(status, "batch_status", epoch)
 
     def result(self) -> DataFrame:

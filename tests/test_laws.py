@@ -93,7 +93,8 @@ def test_report_control_cases(spark):
         .select(F.to_date("d").alias("batch_date"), "report_name", "rows")
 
     def statuses(names, c=counts):
-        return sorted((r.report_name, r.status) for r in rp.report_gate(batches, names, c).collect())
+        return sorted((r.report_name, r.status) for r in rp.report_gate(
+            batches, spark.createDataFrame([(n,) for n in names], "report_name string"), c).collect())
 
     assert statuses(["INV_ADJ_CC_IPS"]) == [("INV_ADJ_CC_IPS", "ok")]
     assert statuses([]) == [(None, "none")]

@@ -53,3 +53,12 @@ def test_ordinals_match_sorting(spark, rows):
     by_range = {(r.g, r.k): r.n for r in sorted_ordinal(df, ["g"], ["k"], "n", partitions=3).collect()}
     assert by_bucket == want
     assert by_range == want
+
+
+def test_sorted_ordinal_has_no_gaps_on_many_text_rows(spark):
+    n = 120_000
+    df = spark.range(n).selectExpr("id % 3 as g", "sha1(string(id)) as k", "repeat('x', int(id % 40)) as unused")
+    numbered = sorted_ordinal(df.select("g", "k", "unused"), ["g"], ["k"], "n").select("g", "k", "n")
+    per_group = numbered.groupBy("g").agg({"n": "max", "k": "count"}).collect()
+    assert numbered.select("g", "n").distinct().count() == n
+    assert {(r["max(n)"], r["count(k)"]) for r in per_group} == {(n // 3, n // 3)}
