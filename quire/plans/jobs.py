@@ -7,10 +7,13 @@ output folder first (see ``quire.session.output_root``).
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.config import DEFAULT_RERUN_CUTOFF
+from quire.operators import analysis as an
 from quire.operators import documents as docs
 from quire.operators import orders as od
 from quire.operators import quality as qa
@@ -24,8 +27,9 @@ from quire.plans.publish import (
     run_reports,
     sheet_manifest,
     stage_batch,
+    write_companion_sheets,
 )
-from quire.session import apply_job_settings
+from quire.session import apply_job_settings, stage_table
 from quire.streaming.ingest import incremental_ingest, stream_order_numbering, stream_transfer_extract
 from quire.sources import decode as dc
 from quire.sources import landing as ld
@@ -300,3 +304,34 @@ def report_adjustments(spark: SparkSession, root: str) -> DataFrame:
 PUBLISHING_JOBS = (archive_raw_feeds, export_from_staged, manual_rerun_day, nightly_batch, run_reports,
                    sheet_manifest, stage_batch)
 STREAMING_JOBS = (incremental_ingest, stream_order_numbering, stream_transfer_extract)
+
+
+# ---- analysis --------------------------------------------------------------------
+
+def late_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines whose order number already came in an earlier batch."""
+    return an.late_order_lines(stage_table(_run(spark, root).numbered, "numbered"))
+
+
+def repeated_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines that repeat an earlier line in every field."""
+    run = _run(spark, root)
+    return an.repeated_order_lines(run.order_rows, run.routed_unnumbered)
+
+
+def return_rate_by_account(spark: SparkSession, root: str) -> DataFrame:
+    """Returned against sold quantity per batch and billing account."""
+    return an.return_rate_by_account(_run(spark, root).routed_unnumbered)
+
+
+def days_of_cover(spark: SparkSession, root: str, first: date = date(2026, 5, 4), last: date = date(2026, 5, 31)) -> DataFrame:
+    """How long main-warehouse stock lasts at the demand from ``first`` to ``last``."""
+    run = _run(spark, root)
+    window = F.col("batch_date").between(first, last)
+    delivered = run.all_selected.where(window & (F.col("feed") == "transactions") & (F.col("length") > 0)).count()
+    return an.days_of_cover(run.warehouse_demand().where(window), run.store.warehouse_stock, delivered)
+
+
+def credit_companion_sheets(spark: SparkSession, root: str) -> DataFrame:
+    """Write the header-only sheets of each batch's credit workbook; one row per batch, sheet and column."""
+    return write_companion_sheets(spark, root)

@@ -332,3 +332,13 @@ def run_reports(spark: SparkSession, root: str) -> DataFrame:
                                      F.lit(spec.header_offset).alias("header_offset"), F.lit(",".join(cols)).alias("columns")))
     run_concurrently(tasks)
     return _union(summaries)
+
+
+def write_companion_sheets(spark: SparkSession, root: str) -> DataFrame:
+    """The five sheets without rows that the credit import requires, written per batch and described by column."""
+    run = DailyRun.open(spark, root)
+    days = _days(run.batches_with("transactions", "movements", non_empty=True))
+    run_concurrently(_companion_tasks(spark, output_root(spark) + "/companion_sheets", days))
+    rows = [(day, sheet.name, sheet.position, i + 1, column) for day in days for sheet in docs.WORKBOOKS
+            if sheet.name in docs.CREDIT_COMPANION_SHEETS for i, column in enumerate(sheet.columns)]
+    return spark.createDataFrame(rows, "batch_date date, sheet string, position int, column_no int, column_name string")

@@ -74,3 +74,11 @@ def test_incremental_ingest_equals_nightly(spark, sf0001):
                        out_dir=f"{state}/o", max_files=1)
     job.run()
     assert _rows(job.result()) == _rows(jobs.nightly_batch(spark, sf0001))
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001):
+    """A table may be one file or a folder of part files; both give the batch result."""
+    landing = tempfile.mkdtemp(prefix="quire-folders-")
+    for name in ("feed_files", "stock_moves"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{landing}/{name}.parquet")
+    assert _rows(jobs.stream_transfer_extract(spark, landing)) == _rows(jobs.transfer_extract(spark, sf0001))
