@@ -115,18 +115,18 @@ def with_secrets(df: DataFrame, models: CharacterModels, text_col: str = "text")
     not judged by the models.  A null text has no secrets.
     """
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
-    rows = df.withColumn("_base", F.concat(*_base(text).values())).withColumn("_tokens", F.when(text.rlike(TOKEN), F.filter(
+    rows = df.withColumn("_secrets_base", F.concat(*_base(text).values())).withColumn("_secrets_tokens", F.when(text.rlike(TOKEN), F.filter(
         _matches(text, TOKEN, "random"), lambda x: x["value"].rlike("[0-9]") & x["value"].rlike("[A-Za-z]"))))
     table = F.array(*[F.lit(float(r)) for r in models.ratios])
 
     def score(token: Column) -> Column:
         return F.aggregate(_pairs(token), F.lit(0.0), lambda total, pair: total + F.get(table, pair)) / (F.length(token) - 1)
 
-    free = lambda x: ~F.exists("_base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
-    random = F.when(F.size("_tokens") > 0, F.filter("_tokens", lambda x: free(x) & (score(x["value"]) > LEAST_RATIO)))
-    every = F.concat("_base", F.coalesce(random, F.slice("_base", F.lit(1), F.lit(0))))
+    free = lambda x: ~F.exists("_secrets_base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
+    random = F.when(F.size("_secrets_tokens") > 0, F.filter("_secrets_tokens", lambda x: free(x) & (score(x["value"]) > LEAST_RATIO)))
+    every = F.concat("_secrets_base", F.coalesce(random, F.slice("_secrets_base", F.lit(1), F.lit(0))))
     order = lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["kind"] - b["kind"])
-    return rows.withColumn("secrets", F.array_sort(every, order)).drop("_base", "_tokens")
+    return rows.withColumn("secrets", F.array_sort(every, order)).drop("_secrets_base", "_secrets_tokens")
 
 
 def spans_text(spans: Column) -> Column:
