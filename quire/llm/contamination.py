@@ -1,6 +1,6 @@
 """Finding benchmark phrases in documents with an FM-index for every shard of documents.
 
-Each task indexes its documents as shards of a few megabytes.  A shard's words
+Each task indexes its documents as shards of a megabyte.  A shard's words
 become codes of the benchmark's vocabulary; only runs of known words that are
 long enough for a phrase are indexed, since no other words can match.  All
 phrases are then searched backwards together over a wavelet matrix of the
@@ -22,7 +22,7 @@ from quire.llm.tasks import map_batches
 from quire.llm.words import words_of
 
 PHRASE_WORDS = 13
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 # Characters of benchmark text whose phrases one pass over the documents searches.
 BLOCK_CHARS = 32_000_000
 SAMPLE_EVERY = 8

@@ -31,8 +31,8 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Distinct words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 400_000
-SLICE_BYTES = 8 << 20
+REMEMBERED_WORDS = 300_000
+SLICE_BYTES = 4 << 20
 RANK_BITS = 42
 # Marks that end a word: after a letter, a run of them is split off by the tokenizer too.
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"

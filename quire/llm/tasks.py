@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 
 import quire
 
+# Texts reach a task's Python in batches of at most so many rows and bytes, which bounds its memory.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000", "spark.sql.execution.arrow.maxBytesPerBatch": "16m"}
+
 _shipped: dict[str, tempfile.TemporaryDirectory] = {}
 
 
@@ -34,6 +37,13 @@ def ship_library(sc: SparkContext) -> None:
 
 
 def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema) -> DataFrame:
-    """``df.mapInArrow`` with this package available to the tasks."""
+    """``df.mapInArrow`` with this package available to the tasks and batches of bounded size."""
     ship_library(df.sparkSession.sparkContext)
-    return df.mapInArrow(run, schema)
+    for name, value in BATCH_SETTINGS.items():
+        df.sparkSession.conf.set(name, value)
+
+    def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(released, schema)
