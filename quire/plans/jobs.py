@@ -17,6 +17,7 @@ from quire.operators import analysis as an
 from quire.operators import documents as docs
 from quire.operators import orders as od
 from quire.operators import quality as qa
+from quire.operators import reconciliation as rc
 from quire.operators import reports as rp
 from quire.plans.daily import DailyRun
 from quire.plans.publish import (
@@ -33,6 +34,7 @@ from quire.session import apply_job_settings, stage_table
 from quire.streaming.ingest import incremental_ingest, stream_order_numbering, stream_transfer_extract
 from quire.sources import decode as dc
 from quire.sources import landing as ld
+from quire.sources import stock_lines as sl
 from quire.sources import transactions as tr
 from quire.sources.tables import FeedStore
 
@@ -116,6 +118,23 @@ def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     return tr.quarantine_bad_lines(decode_feed_text(spark, root))
 
 
+# ---- raw stock text --------------------------------------------------------------
+
+def scan_movements(spark: SparkSession, root: str) -> DataFrame:
+    """Re-sent movement lines parsed into their 13 typed fields."""
+    return sl.scan_stock_lines(FeedStore(spark, root).stock_feed_lines, "movements")
+
+
+def scan_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Re-sent position lines parsed into their 13 typed fields."""
+    return sl.scan_stock_lines(FeedStore(spark, root).stock_feed_lines, "positions")
+
+
+def rejected_stock_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Re-sent movement and position lines that do not parse, with the first reason."""
+    return sl.rejected_stock_lines(FeedStore(spark, root).stock_feed_lines)
+
+
 # ---- order lines -----------------------------------------------------------------
 
 def number_order_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -332,6 +351,20 @@ def days_of_cover(spark: SparkSession, root: str, first: date = date(2026, 5, 4)
     return an.days_of_cover(run.warehouse_demand().where(window), run.store.warehouse_stock, delivered)
 
 
+def stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Titles whose stock changed between two days by other than the day's movements."""
+    run = _run(spark, root)
+    return rc.stock_reconciliation(run.all_selected, run.move_rows, run.position_rows)
+
+
+def transfer_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Transfers to correct where a newer movement file replaced one already posted."""
+    run = _run(spark, root)
+    files = ld.pin_selection(rc.replaced_movement_files(run.matched, run.all_selected), run.span)
+    paths = [r.path for r in files.collect()]
+    return rc.transfer_corrections(files, run.store.stock_moves.where(F.col("path").isin(paths)))
+
+
 def credit_companion_sheets(spark: SparkSession, root: str) -> DataFrame:
     """Write the header-only sheets of each batch's credit workbook; one row per batch, sheet and column."""
     return write_companion_sheets(spark, root)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-FEED_TABLES = ("feed_files", "order_lines", "stock_moves", "stock_positions", "feed_lines")
+FEED_TABLES = ("feed_files", "order_lines", "stock_moves", "stock_positions", "feed_lines", "stock_feed_lines")
 LOOKUP_TABLES = ("account_map", "item_master", "warehouse_stock", "report_switches")
 
 
@@ -50,6 +50,10 @@ class FeedStore:
     def feed_lines(self) -> DataFrame:
         return self.table("feed_lines")
 
+    @property
+    def stock_feed_lines(self) -> DataFrame:
+        return self.table("stock_feed_lines")
+
     @property
     def account_map(self) -> DataFrame:
         return self.table("account_map")
