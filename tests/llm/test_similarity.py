@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quire.llm.fingerprints import likeness, signatures, with_fingerprints
 from quire.llm.near_duplicates import near_duplicate_classes, probability_minhash, similarity, without_near_duplicates
+from quire.llm.words import shingles_of
 from tests.llm.samples import documents, prose
 
 
@@ -27,6 +28,26 @@ def test_classes(spark):
     assert without_near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_no_link_is_lost_among_unlike_members_of_a_bucket(spark):
+    # Each text differs from the next in a few words, so only neighbours are near, but many more share buckets.
+    words = prose(8, 300).split()
+    texts = []
+    for i in range(24):
+        words[i * 12 + 5] = f"new{i}"
+        texts.append(" ".join(words))
+    texts += [_edited(t, 2) for t in texts[::-5]]
+    column = pa.array(texts)
+    lists = [part.hashes[part.bounds[i]:part.bounds[i + 1]] for part in shingles_of(column) for i in range(part.last - part.first)]
+    root = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if similarity(np.sort(lists[a]), np.sort(lists[b])) >= 0.93:
+                low, high = sorted((root[a], root[b]))
+                root = [low if x == high else x for x in root]
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(spark, texts), least=0.93).collect()}
+    assert got == dict(enumerate(root))
+
+
 def test_registers_estimate_probability_jaccard():
     rng = np.random.default_rng(7)
     elements = rng.integers(1, 2**62, 60, np.uint64)
