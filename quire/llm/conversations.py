@@ -23,7 +23,9 @@ def _parts(df: DataFrame, conv: str, turn: str, role: str, text: str) -> DataFra
     so joins on it need no null-safe comparison and keep the partitioning.
     """
     number = F.coalesce(F.col(f"`{turn}`").cast("bigint"), F.lit(-1))
-    rows = df.select(F.struct(F.col(f"`{conv}`").alias("id")).alias("key"), F.floor(number / PART_TURNS).cast("bigint").alias("part"),
+    # Never null by its type: a null filter before one use of the parts would keep Spark from reusing their shuffle.
+    part = F.coalesce(F.floor(number / PART_TURNS).cast("bigint"), F.lit(-1))
+    rows = df.select(F.struct(F.col(f"`{conv}`").alias("id")).alias("key"), part.alias("part"),
                      F.struct(number.alias("turn"), F.coalesce(F.col(f"`{role}`").cast("string"), F.lit("unknown")).alias("role"),
                               F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text")).alias("line"))
     return rows.groupBy("key", "part").agg(F.array_sort(F.collect_set("line")).alias("lines"))
