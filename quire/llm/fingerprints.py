@@ -23,57 +23,70 @@ from quire.llm.words import mix, shingles_of
 
 SAMPLES = 64
 HEX_DIGITS = 4
-# Terms are hashed to so many features, whose random draws are held as tables.
-FEATURE_BITS = 16
 
-_tables: dict[int, tuple[np.ndarray, ...]] = {}
 
+def _factors(samples: int) -> tuple[np.ndarray, np.ndarray]:
+    """An odd number for each sample, and its inverse modulo 2**64."""
+    odd = np.random.default_rng(1_000_003).integers(0, 2**63, samples, np.uint64) * np.uint64(2) + np.uint64(1)
+    return odd, np.array([pow(int(x), -1, 2**64) for x in odd], np.uint64)
 
-def _draws(samples: int) -> tuple[np.ndarray, ...]:
-    """For every feature and sample: r and ln c (gamma draws), beta (uniform), and the rank at weight 1."""
-    if samples not in _tables:
-        rng = np.random.default_rng(1_000_003)
-        shape = (1 << FEATURE_BITS, samples)
-        r = rng.gamma(2.0, 1.0, shape).astype(np.float32)
-        log_c = np.log(rng.gamma(2.0, 1.0, shape)).astype(np.float32)
-        beta = rng.random(shape, np.float32)
-        _tables[samples] = (r, log_c, beta, _ranks(r, log_c, beta, np.float32(0))[0])
-    return _tables[samples]
 
+def _exponential(draw: np.ndarray) -> np.ndarray:
+    """Exponential draws that grow with uniform 64-bit numbers."""
+    return -np.log1p(-((draw >> np.uint64(12)) + 0.5) * 2.0**-52)
 
-def _ranks(r: np.ndarray, log_c: np.ndarray, beta: np.ndarray, log_weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rank (the logarithm of the sampling value, lowest wins) and quantised weight."""
-    level = np.floor(log_weight / r + beta)
-    return log_c - r * (level - beta) - r, level
+
+def _ranks(draw: np.ndarray, log_weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Logarithm of the sampling value (lowest wins) and quantised weight.
+
+    Three exponential draws a, b and d make the gamma draws c = a + b and
+    r = ln(c / a) + d and the uniform draw beta = 1 - ln(c / a) / r, which are
+    independent.  The sampling value at weight 1 is then a itself.
+    """
+    a = _exponential(draw)
+    gap = np.log1p(_exponential(mix(draw + np.uint64(1))) / a)
+    r = gap + _exponential(mix(~draw))
+    level = np.maximum(np.floor((log_weight - gap) / r) + 1, 0)
+    return np.log(a) - r * level, level
+
+
+def _weighted_terms(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, hash and number of occurrences of every distinct term of every row, by row."""
+    hashes = hashes.copy()
+    for first, last in zip(bounds[:-1], bounds[1:]):
+        hashes[first:last].sort()
+    rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    begins = np.ones(len(hashes), bool)
+    begins[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
+    begin = np.flatnonzero(begins)
+    return rows[begin], hashes[begin], np.diff(np.append(begin, len(hashes)))
 
 
 def signatures(column: pa.Array, samples: int = SAMPLES) -> np.ndarray:
     """One row of 64-bit samples for each text; a text without words has zeros."""
     out = np.zeros((len(column), samples), np.uint64)
-    r, log_c, beta, rank_of_one = _draws(samples)
+    factors, inverses = _factors(samples)
     for part in shingles_of(column):
-        rows = np.repeat(np.arange(part.last - part.first), np.diff(part.bounds))
-        keys = (rows.astype(np.uint64) << np.uint64(FEATURE_BITS)) | (part.hashes >> np.uint64(64 - FEATURE_BITS))
-        keys, counts = np.unique(keys, return_counts=True)
-        rows = (keys >> np.uint64(FEATURE_BITS)).astype(np.int64)
-        features = (keys & np.uint64((1 << FEATURE_BITS) - 1)).astype(np.int64)
-        bounds = np.searchsorted(rows, np.arange(part.last - part.first + 1))
-        for i in np.flatnonzero(np.diff(bounds)):
-            own = features[bounds[i]:bounds[i + 1]]
-            weights = counts[bounds[i]:bounds[i + 1]]
-            ranks = rank_of_one[own]
-            level = None
-            heavy = np.flatnonzero(weights > 1)
+        rows, terms, weights = _weighted_terms(part.hashes, part.bounds)
+        if not len(terms):
+            continue
+        with_terms, starts = np.unique(rows, return_index=True)
+        heavy = np.flatnonzero(weights > 1)
+        heavy_terms, log_weights = terms[heavy], np.log(weights[heavy])
+        heavy_rows, heavy_starts, heavy_sizes = np.unique(np.searchsorted(with_terms, rows[heavy]), return_index=True, return_counts=True)
+        for k in range(samples):
+            # At weight 1 the lowest draw has the lowest rank, and the inverse factor gives its term back.
+            lowest = np.minimum.reduceat(terms * factors[k], starts)
+            chosen = mix(lowest * inverses[k])
             if len(heavy):
-                h = own[heavy]
-                ranks[heavy], heavy_level = _ranks(r[h], log_c[h], beta[h], np.log(weights[heavy], dtype=np.float32)[:, None])
-                level = np.zeros(ranks.shape, np.int64)
-                level[heavy] = heavy_level
-            best = np.argmin(ranks, axis=0)
-            chosen = own[best].astype(np.uint64) + np.uint64(1)
-            if level is not None:
-                chosen += level[best, np.arange(samples)].astype(np.uint64) << np.uint64(FEATURE_BITS + 1)
-            out[part.first + i] = mix(chosen)
+                ranks, levels = _ranks(heavy_terms * factors[k], log_weights)
+                least = np.minimum.reduceat(ranks, heavy_starts)
+                best = np.flatnonzero(ranks == np.repeat(least, heavy_sizes))
+                best = best[np.searchsorted(best, heavy_starts)]
+                wins = least < np.log(_exponential(lowest[heavy_rows]))
+                best = best[wins]
+                chosen[heavy_rows[wins]] = mix(heavy_terms[best] + mix(levels[best].astype(np.uint64)))
+            out[part.first + with_terms, k] = chosen
     return out
 
 

@@ -67,3 +67,22 @@ def test_fingerprints(spark):
     assert abs(pair.select(likeness(F.col("a"), F.col("b"))).first()[0] - 0.75) < 0.2
     many = signatures(pa.array([base, " ".join(base.split()[:300])]), 512)
     assert abs((many[0] == many[1]).mean() - 296 / 396) < 0.08
+
+
+def test_fingerprints_of_long_texts():
+    # Made-up words: two unrelated texts, and one that shares half of its words with the first.
+    rng = np.random.default_rng(9)
+    one, two = (rng.integers(0, 10**9, 120_000).astype(str) for _ in range(2))
+    found = signatures(pa.array([" ".join(one), " ".join(two), " ".join([*one[:60_000], *two[60_000:]])]), 512)
+    assert (found[0] == found[1]).mean() < 0.01
+    assert abs((found[0] == found[2]).mean() - 1 / 3) < 0.08
+
+
+def test_fingerprints_weigh_repeated_shingles():
+    words = prose(10, 900).split()
+    texts = [" ".join(words[:200] * 5 + words[200:600] * 2 + words[600:]), " ".join(words[:200] * 2 + words[200:600] * 3 + words[700:])]
+    (a, na), (b, nb) = (np.unique(part.hashes, return_counts=True) for text in texts for part in shingles_of(pa.array([text])))
+    _, i, j = np.intersect1d(a, b, return_indices=True)
+    shared = np.minimum(na[i], nb[j]).sum()
+    found = signatures(pa.array(texts), 8192)
+    assert abs((found[0] == found[1]).mean() - shared / (na.sum() + nb.sum() - shared)) < 0.025
