@@ -21,7 +21,7 @@ from quire.llm.tasks import map_batches
 from quire.llm.words import WORD_BYTES, slices, text_bytes
 
 UNDETERMINED = "und"
-# Labelled texts used for each language, chosen by a hash of the text.
+# Different labelled texts used for each language, chosen by a hash of the text.
 TRAINING_TEXTS = 3000
 # An n-gram belongs to a language if it makes up this share of the language's
 # n-grams, and at least this part of the share it has in any other language.
@@ -65,23 +65,37 @@ def _cells(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (h >> np.uint64(64 - TABLE_BITS)).astype(np.int64), (h >> np.uint64(20) & np.uint64((1 << TABLE_BITS) - 1)).astype(np.int64)
 
 
+def _training_texts(rows: DataFrame, distinct: dict[str, int], texts: int) -> DataFrame:
+    """At most ``texts`` different texts of each language, those of the lowest hashes; ``distinct`` has their numbers."""
+    key = F.xxhash64("text")
+
+    def up_to(highest: dict[str, int]) -> DataFrame:
+        limits = F.create_map(*[F.lit(x).cast(kind) for lang, high in highest.items() for x, kind in ((lang, "string"), (high, "bigint"))])
+        return rows.where(key <= limits[F.col("lang")])
+
+    # A share somewhat larger than needed is drawn first, so that few hashes are put in order.
+    wanted = texts + 6 * texts ** 0.5
+    drawn = up_to({lang: int(min(1.0, wanted / n) * (2**64 - 1)) - 2**63 if n > wanted else 2**63 - 1 for lang, n in distinct.items()})
+    keys = drawn.groupBy("lang").agg(F.array_sort(F.collect_set(key)).alias("keys"))
+    last = keys.select("lang", F.coalesce(F.get("keys", F.lit(texts - 1)), F.array_max("keys")).alias("key"))
+    return up_to({r.lang: r.key for r in last.collect()}).dropDuplicates(["lang", "text"])
+
+
 def train_filters(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                   texts: int = TRAINING_TEXTS) -> LanguageFilters:
-    """Filters from up to ``texts`` labelled texts of each language, read whole.
+    """Filters from up to ``texts`` different labelled texts of each language, read whole.
 
-    Rows with a null text or language teach nothing.  What reaches the driver is
-    bounded by the languages: at most ``1 / LEAST_SHARE`` n-grams of each.
+    Copies of a text count once.  Rows with a null text or language teach nothing.
+    What reaches the driver is bounded by the languages: at most ``1 / LEAST_SHARE``
+    n-grams of each.
     """
     rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
     rows = rows.where("text is not null and lang is not null")
-    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
-    languages = sorted(sizes, key=lambda lang: (-sizes[lang], lang))
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.xxhash64("text")).alias("distinct")).collect()
+    languages = [r.lang for r in sorted(sizes, key=lambda r: (-r.n, r.lang))]
     if not languages:
         return LanguageFilters([], [], np.zeros(0))
-    # A share by hash draws the sample in the scan; the margin covers its spread.
-    share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, texts / sizes[lang]))])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = rows.where(draw <= share[F.col("lang")])
+    sample = _training_texts(rows, {r.lang: r.distinct for r in sizes}, texts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -26,6 +26,13 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in language.with_language(documents(spark, ["a"]), empty).collect()} == {"und"}
 
 
+def test_copies_of_a_text_teach_once(spark):
+    rows = [(_text(lang, i), lang) for lang in SOUNDS for i in range(100)]
+    copies = [(_text("aa", 200 + i), "aa") for i in range(3)]
+    once, often = (language.train_filters(spark.createDataFrame(rows + copies * n, "text string, lang string"), texts=20) for n in (1, 300))
+    assert once.languages == often.languages and all((a == b).all() for a, b in zip(once.planes, often.planes))
+
+
 def test_benchmark_phrases(spark):
     item, short = prose(8, 20), "Only Four Words here"
     benchmark = spark.createDataFrame([("a", item), ("b", short), ("c", None), (None, "zz yy"), ("d", "")], "item_id string, text string")
