@@ -53,3 +53,17 @@ def test_credentials(spark):
     got = {r.doc_id: r.s for r in found.collect()}
     assert got[0] == "assign:3:19,assign:33:49" and got[1] == "access:0:22" and got[2] == "hex:0:32" and got[3] == got[4] == ""
     assert "assign" not in got[5]
+
+
+def test_random_keys_without_digits(spark):
+    # All credentials here are made up for the test.
+    rng = random.Random(11)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    words = "customer account delivery warehouse position movement report invoice quantity transfer number before after other return should".split()
+    learned = ["token = " + "".join(rng.choices(letters + "0123456789", k=200)) + " " + " ".join(rng.choices(words + [w.capitalize() for w in words], k=40)) for _ in range(400)]
+    models = secrets.train_character_models(documents(spark, learned))
+    keys = ["".join(rng.choices(letters, k=24)) for _ in range(20)]
+    names = ["".join(w.capitalize() for w in rng.sample(words, 4)) for _ in range(20)] + ["_".join(rng.sample(words, 4)) for _ in range(20)]
+    found = secrets.with_secrets(documents(spark, keys + names), models).select("doc_id", secrets.spans_text("secrets").alias("s"))
+    got = {r.doc_id: r.s for r in found.collect()}
+    assert [got[i] for i in range(60)] == ["random:0:24"] * 20 + [""] * 40
