@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import contamination, conversations, language, lines, near_duplicates, packing, pages, passages, secrets
+from quire.llm import contamination, conversations, copied_words, language, lines, near_duplicates, packing, pages, passages, secrets
 
 # Labelled documents whose id hashes to this remainder never train a model.
 FOLDS, HELD_OUT_FOLD = 4, 2
@@ -89,3 +89,9 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     left = passages.without_repeats(read_table(spark, root, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, x: total + x["end"] - x["start"])
     return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "spans")
+
+
+def copied_word_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document repeat 20-word sequences found earlier, and a digest of what is left."""
+    left = copied_words.without_copied_words(read_table(spark, root, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -78,24 +78,33 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def words_of(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Words]:
-    """The words of every row as 64-bit hashes, one bounded slice of rows at a time."""
+def word_edges(low: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words begin and stop in word bytes of rows that start at ``at``; a word is a run without 0 inside a row."""
+    n = len(low)
+    inside = low != 0
+    edge = np.zeros(n + 1, bool)
+    edge[at] = True
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1] | edge[1:n]
+    stops = inside.copy()
+    stops[:-1] &= ~inside[1:] | edge[1:n]
+    return np.flatnonzero(begins), np.flatnonzero(stops) + 1
+
+
+def words_of(column: pa.Array, limit: int = SLICE_BYTES, word_bytes: np.ndarray = WORD_BYTES) -> Iterator[Words]:
+    """The words of every row as 64-bit hashes, one bounded slice of rows at a time.
+
+    ``word_bytes`` maps each byte to what stands for it in a word, or to 0 where it ends one.
+    """
     data, offsets = text_bytes(column)
     for first, last in slices(offsets, limit):
-        low = WORD_BYTES[data[offsets[first]:offsets[last]]]
+        low = word_bytes[data[offsets[first]:offsets[last]]]
         at = offsets[first:last + 1] - offsets[first]
         n = len(low)
         if n == 0:
             yield Words(first, last, np.zeros(last - first + 1, np.int64), np.zeros(0, np.uint64))
             continue
-        inside = low != 0
-        edge = np.zeros(n + 1, bool)
-        edge[at] = True
-        begins = inside.copy()
-        begins[1:] &= ~inside[:-1] | edge[1:n]
-        stops = inside.copy()
-        stops[:-1] &= ~inside[1:] | edge[1:n]
-        begin, stop = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+        begin, stop = word_edges(low, at)
         up, down = _power_tables(n)
         total = np.zeros(n + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[low] * up[:n], out=total[1:])
