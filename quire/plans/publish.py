@@ -22,13 +22,24 @@ from quire.operators import stock as st
 from quire.plans.daily import DailyRun
 from quire.session import checkpoint_dir, output_root, stage_table
 from quire.sinks import text as tx
-from quire.sinks.datasets import read_written, run_concurrently, write_batches
+from quire.sinks.datasets import counted_by_day, run_concurrently, write_batches, write_empty
 from quire.sources.landing import STANDARD_NAMES, batch_calendar
 
 NIGHTLY_OUTPUTS = ("transfer_extract", "transfer_upload", "review_header", "review_detail", "credit_header",
                    "credit_detail", "sales_header", "sales_detail", "stock_shortfall", "locked_stock",
                    "in_process_stock", "remapped")
 
+# The output that fills each sheet of the upload workbooks.
+SHEET_OUTPUTS = {
+    ("TRANSFER_SAGE_UPLOAD", "Transfer"): "transfer_upload",
+    ("RV_SAGE_UPLOAD", "RV_Header"): "review_header",
+    ("RV_SAGE_UPLOAD", "RV_Detail"): "review_detail",
+    ("CR_SAGE_UPLOAD", "Credit_Debit_Notes"): "credit_header",
+    ("CR_SAGE_UPLOAD", "Credit_Debit_Details"): "credit_detail",
+    ("SL_SAGE_UPLOAD", "Orders"): "sales_header",
+    ("SL_SAGE_UPLOAD", "Order_Details"): "sales_detail",
+}
+
 # Sort order of each written sheet: headers by id, details by id and line.
 SHEET_ORDER = {
     "Transfer": ("line_no",),
@@ -47,11 +58,6 @@ def _days_frame(spark: SparkSession, days: list[date]) -> DataFrame:
     return spark.createDataFrame([(d,) for d in days], "batch_date date")
 
 
-def _counts(df: DataFrame, name: str) -> DataFrame:
-    return df.groupBy("batch_date").agg(F.count(F.lit(1)).alias("rows")).select(
-        "batch_date", F.lit(name).alias("output"), "rows")
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -59,20 +65,14 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _with_zero_counts(batches: DataFrame, counts: DataFrame, names: tuple[str, ...], key: str = "output") -> DataFrame:
-    grid = batches.select("batch_date", F.explode(F.array(*[F.lit(n) for n in names])).alias(key))
-    return (grid.join(counts, ["batch_date", key], "left")
-            .select("batch_date", key, F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")))
-
-
 class Published:
     """The day's outputs built once from checkpointed intermediates."""
 
     def __init__(self, run: DailyRun):
         checkpoint_dir(run.spark)
         self.run = run
-        self.screened = stage_table(run.screened, "screened")
-        self.routed = stage_table(od.route_lines(od.clean_lines(self.screened, run.rules).select(*od.CLEAN_COLUMNS)), "routed")
+        screened, self.remapped = counted_by_day(run.screened, F.col("Crossref") == "X")
+        self.routed = stage_table(od.route_lines(od.clean_lines(stage_table(screened, "screened"), run.rules).select(*od.CLEAN_COLUMNS)), "routed")
         self.moves = stage_table(run.clean_moves, "clean_movements")
         self.positions = run.position_rows
         extract = mv.transfer_extract(self.moves)
@@ -91,28 +91,15 @@ class Published:
             "in_process_stock": st.in_process_stock(self.positions, run.rules),
         }
 
-    def remapped(self) -> DataFrame:
-        return self.screened.where(F.col("Crossref") == "X")
-
     def sheets(self) -> dict[tuple[str, str], DataFrame]:
-        o = self.outputs
-        sheets = {
-            ("TRANSFER_SAGE_UPLOAD", "Transfer"): o["transfer_upload"],
-            ("RV_SAGE_UPLOAD", "RV_Header"): o["review_header"],
-            ("RV_SAGE_UPLOAD", "RV_Detail"): o["review_detail"],
-            ("CR_SAGE_UPLOAD", "Credit_Debit_Notes"): o["credit_header"],
-            ("CR_SAGE_UPLOAD", "Credit_Debit_Details"): o["credit_detail"],
-            ("SL_SAGE_UPLOAD", "Orders"): o["sales_header"],
-            ("SL_SAGE_UPLOAD", "Order_Details"): o["sales_detail"],
-        }
-        return sheets
+        return {sheet: self.outputs[name] for sheet, name in SHEET_OUTPUTS.items()}
 
-    def extract_lines(self, batches: DataFrame) -> DataFrame:
+    def extract_files(self, batches: DataFrame) -> DataFrame:
         plans = [(tx.TRANSFER_CSV, self.outputs["transfer_extract"]),
                  (tx.ING_TRANSFERS_CSV, self.outputs["stock_shortfall"]),
                  (tx.LOCKEDT_TXT, self.outputs["locked_stock"]),
                  (tx.INPRO_TXT, self.outputs["in_process_stock"])]
-        return _union([tx.extract_lines(rows, spec, batches) for spec, rows in plans])
+        return _union([tx.extract_file(rows, spec, batches) for spec, rows in plans])
 
 
 def _sheet_task(df: DataFrame, sheet: str, path: str, days: list[date]):
@@ -124,64 +111,35 @@ def _sheet_task(df: DataFrame, sheet: str, path: str, days: list[date]):
 
 
 def _companion_tasks(spark: SparkSession, out: str, days: list[date]) -> list:
-    """Writes of the header-only sheets that the credit import requires, one empty table for each batch."""
-    return [lambda d=df, p=f"{out}/CR_SAGE_UPLOAD/{sheet}/batch_date={day}": d.write.mode("overwrite").parquet(p)
-            for sheet, df in docs.credit_companion_sheets(spark).items() for day in days]
-
-
-def _sheet_tasks(published: Published, out: str, days: list[date]) -> list:
-    """Write tasks for the four upload workbooks as all-text sheet tables."""
-    tasks = [_sheet_task(df, sheet, f"{out}/workbooks/{workbook}/{sheet}", days) for (workbook, sheet), df in published.sheets().items()]
-    return tasks + _companion_tasks(published.run.spark, f"{out}/workbooks", days)
-
-
-def _output_counts(published: Published) -> DataFrame:
-    """Rows per batch of every nightly output, with one pass per intermediate."""
-    docs_counts = docs.document_sheet_counts(published.routed)
-    names = {"RV_Header": "review_header", "RV_Detail": "review_detail", "Credit_Debit_Notes": "credit_header",
-             "Credit_Debit_Details": "credit_detail", "Orders": "sales_header", "Order_Details": "sales_detail"}
-    mapping = F.create_map(*[x for k, v in names.items() for x in (F.lit(k), F.lit(v))])
-    doc_rows = docs_counts.select("batch_date", mapping[F.col("sheet")].alias("output"), "rows")
-    transfers = _counts(published.outputs["transfer_extract"], "transfer_extract")
-    pos = published.positions.groupBy("batch_date").agg(
-        F.count_if((F.col("Invcode") == published.run.rules.locked_invcode)
-                   & (F.col("San") == published.run.rules.position_site)).alias("locked_stock"),
-        F.count_if((F.col("Invcode") == published.run.rules.in_process_invcode)
-                   & (F.col("San") == published.run.rules.position_site)).alias("in_process_stock"))
-    pos_rows = pos.select("batch_date", F.explode(F.array(
-        F.struct(F.lit("locked_stock").alias("output"), F.col("locked_stock").alias("rows")),
-        F.struct(F.lit("in_process_stock").alias("output"), F.col("in_process_stock").alias("rows")))).alias("c")
-    ).select("batch_date", "c.output", "c.rows")
-    return _union([doc_rows, transfers, transfers.withColumn("output", F.lit("transfer_upload")), pos_rows,
-                   _counts(published.outputs["stock_shortfall"], "stock_shortfall"),
-                   _counts(published.remapped(), "remapped")])
+    """Writes of the header-only sheets that the credit import requires, each an empty table for every batch."""
+    return [lambda s=df.schema, p=f"{out}/CR_SAGE_UPLOAD/{sheet}": write_empty(spark, s, [f"{p}/batch_date={day}" for day in days])
+            for sheet, df in docs.credit_companion_sheets(spark).items()]
 
 
 def publish_batches(run: DailyRun, batches: DataFrame, out: str, cleared: list[date] | None = None) -> DataFrame:
     """Write every nightly output of ``batches`` and return rows per batch and output.
 
     Earlier outputs of these batches are replaced, also by nothing, and those of the
-    ``cleared`` days are emptied.
+    ``cleared`` days are emptied.  Rows are counted while they are written.
     """
     days = _days(batches)
     replaced = sorted({*days, *(cleared or ())})
     spark = run.spark
     published = Published(run)
-    tasks = [lambda d=df, p=f"{out}/{name}": write_batches(d, p, replaced) for name, df in published.outputs.items()]
-    tasks.append(lambda: write_batches(published.routed.drop("doc_type"), f"{out}/IPS_DAILY", replaced))
-    tasks.append(lambda: write_batches(published.moves, f"{out}/IPS_INV", replaced))
-    lines = published.extract_lines(batches)
-    tasks.append(lambda: tx.write_text_lines(lines, f"{out}/files", replaced, "line"))
-    tasks.extend(_sheet_tasks(published, out, replaced))
-    tasks.append(lambda: write_batches(run.feed_freshness(), f"{out}/freshness_warnings", replaced))
-    run_concurrently(tasks)
-    summary = stage_table(_with_zero_counts(batches, _output_counts(published), NIGHTLY_OUTPUTS), "run_counts")
-    manifest_counts = docs.document_sheet_counts(published.routed).unionByName(
-        docs.sheet_counts("TRANSFER_SAGE_UPLOAD", "Transfer", published.outputs["transfer_extract"]))
-    run_concurrently([
-        lambda: write_batches(summary, f"{out}/run_counts", replaced),
-        lambda: write_batches(docs.sheet_manifest(batches, manifest_counts, docs.WORKBOOKS), f"{out}/sheet_manifest", replaced),
-    ])
+    lines = published.extract_files(batches)
+    tasks = {name: lambda d=df, p=f"{out}/{name}": write_batches(d, p, replaced) for name, df in published.outputs.items()}
+    others = [lambda: write_batches(published.routed.drop("doc_type"), f"{out}/IPS_DAILY", replaced),
+              lambda: write_batches(published.moves, f"{out}/IPS_INV", replaced),
+              lambda: tx.write_text_lines(lines, f"{out}/files", replaced, *tx.FILE_ORDER),
+              lambda: write_batches(run.feed_freshness(), f"{out}/freshness_warnings", replaced),
+              *[_sheet_task(df, sheet, f"{out}/workbooks/{workbook}/{sheet}", replaced) for (workbook, sheet), df in published.sheets().items()],
+              *_companion_tasks(spark, f"{out}/workbooks", replaced)]
+    written = dict(zip(tasks, run_concurrently([*tasks.values(), *others]))) | {"remapped": published.remapped()}
+    # At most one row for each batch day and output.
+    summary = spark.createDataFrame([(day, name, written[name].get(day, 0)) for day in days for name in NIGHTLY_OUTPUTS], "batch_date date, output string, rows bigint")
+    sheet_rows = [(day, workbook, sheet, written[name].get(day, 0)) for (workbook, sheet), name in SHEET_OUTPUTS.items() for day in days]
+    manifest = docs.sheet_manifest(batches, spark.createDataFrame(sheet_rows, "batch_date date, workbook string, sheet string, rows bigint"), docs.WORKBOOKS)
+    run_concurrently([lambda: write_batches(summary, f"{out}/run_counts", replaced), lambda: write_batches(manifest, f"{out}/sheet_manifest", replaced)])
     return summary
 
 
@@ -214,16 +172,11 @@ def archive_selected(run: DailyRun, out: str, days: list[date]) -> DataFrame:
     """Archive each batch's selected raw rows under the standard feed names; rows per batch and feed."""
     sources = {"transactions": run.order_rows, "movements": run.move_rows.drop("run_date"),
                "positions": run.position_rows}
-    counts = []
-    run_concurrently([lambda r=rows, p=f"{out}/{STANDARD_NAMES[feed]}": write_batches(r, p, days)
-                      for feed, rows in sources.items()])
-    for feed, rows in sources.items():
-        written = read_written(run.spark, f"{out}/{STANDARD_NAMES[feed]}", "batch_date date")
-        counts.append(written.where(F.col("batch_date").isin(days)).groupBy("batch_date").agg(F.count(F.lit(1)).alias("rows"))
-                      .select("batch_date", F.lit(feed).alias("feed"), "rows"))
+    written = run_concurrently([lambda r=rows, p=f"{out}/{STANDARD_NAMES[feed]}": write_batches(r, p, days) for feed, rows in sources.items()])
+    counts = run.spark.createDataFrame([(day, feed, n) for feed, rows in zip(sources, written) for day, n in rows.items()], "batch_date date, feed string, rows bigint")
     sel = run.selection.select("batch_date", "feed", "path")
     names = run.spark.createDataFrame(list(STANDARD_NAMES.items()), "feed string, standard_name string")
-    return (_union(counts).join(sel, ["batch_date", "feed"], "inner")
+    return (counts.join(sel, ["batch_date", "feed"], "inner")
             .join(F.broadcast(names), "feed", "inner")
             .select("batch_date", "feed", "standard_name", "path", F.col("rows").cast("bigint")))
 

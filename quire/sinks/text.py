@@ -75,7 +75,20 @@ def numbered_feed_text(numbered: DataFrame) -> DataFrame:
     return numbered.select("batch_date", "path", "line_no", F.concat_ws("\t", *parts).alias("text"))
 
 
-def write_text_lines(lines: DataFrame, path: str, days: list[date], order_col: str) -> None:
+# Sorts the lines of an extract: its header, then by a text and a number.
+FILE_ORDER = ("_body", "_word", "_number")
+
+
+def extract_file(rows: DataFrame, spec: ExtractFile, batches: DataFrame) -> DataFrame:
+    """The lines of one extract file per batch, with what sorts them instead of line numbers."""
+    word, number = (F.lit(""), F.col("line_no")) if spec.order == ("line_no",) else (F.col(c) for c in spec.order)
+    line = lambda body, word, number, text: [F.lit(spec.name).alias("file"), *[c.alias(n) for c, n in zip((F.lit(body), word, number.cast("bigint")), FILE_ORDER)], text.alias("text")]
+    lines = rows.select("batch_date", *line(True, word, number, csv_line(rows, list(spec.columns))))
+    if not spec.header:
+        return lines
+    return batches.select("batch_date", *line(False, F.lit(""), F.lit(0), F.lit(",".join(spec.columns)))).unionByName(lines)
+
+
+def write_text_lines(lines: DataFrame, path: str, days: list[date], *order: str) -> dict[date, int]:
     """Write lines as text files, one folder per batch and file; part files in name order hold the lines in order."""
-    kept = lines.select("batch_date", "file", order_col, "text")
-    write_batches(kept, path, days, ("batch_date", "file"), (order_col,), hidden=(order_col,), fmt="text")
+    return write_batches(lines.select("batch_date", "file", *order, "text"), path, days, ("batch_date", "file"), order, hidden=order, fmt="text")
