@@ -13,9 +13,9 @@ def parse_order_date(col: Column) -> Column:
     included, gives null.
     """
     text = F.trim(col)
-    iso = F.regexp_extract(text, r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$", 0)
-    us = F.regexp_extract(text, r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", 0)
-    compact = F.regexp_extract(text, r"^([0-9]{4})([0-9]{2})([0-9]{2})$", 0)
+    iso = F.regexp_extract(text, r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})\z", 0)
+    us = F.regexp_extract(text, r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", 0)
+    compact = F.regexp_extract(text, r"\A([0-9]{4})([0-9]{2})([0-9]{2})\z", 0)
     return (F.when(iso != "", F.try_to_date(iso, "yyyy-MM-dd"))
             .when(us != "", F.try_to_date(us, "M/d/yyyy"))
             .when(compact != "", F.try_to_date(compact, "yyyyMMdd")))

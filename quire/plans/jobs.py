@@ -30,6 +30,7 @@ from quire.plans.publish import (
     stage_batch,
     write_companion_sheets,
 )
+from quire.plans.resent import rerun_resent_files
 from quire.session import apply_job_settings, stage_table
 from quire.streaming.ingest import incremental_ingest, stream_order_numbering, stream_transfer_extract
 from quire.sources import decode as dc

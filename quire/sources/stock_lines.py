@@ -55,10 +55,11 @@ def _split(lines: DataFrame, feed: str, span: BatchSpan) -> DataFrame:
     return split.withColumn("reason", reason)
 
 
-def scan_stock_lines(lines: DataFrame, feed: str, span: BatchSpan = DEFAULT_SPAN) -> DataFrame:
-    """Accepted raw lines of the feed ('movements' or 'positions'): path, line_no, batch_date and its 13 fields.
+def parse_stock_lines(lines: DataFrame, feed: str, span: BatchSpan = DEFAULT_SPAN) -> DataFrame:
+    """Every non-empty raw line of the feed ('movements' or 'positions'), typed.
 
-    Empty fields are null, other texts stay as they are.
+    Columns are path, line_no, batch_date, reason (null if accepted), field_count,
+    text and the feed's 13 fields.  Empty fields are null, other texts stay as they are.
     """
     def typed(i: int, name: str) -> Column:
         text = F.get("fields", F.lit(i))
@@ -66,8 +67,12 @@ def scan_stock_lines(lines: DataFrame, feed: str, span: BatchSpan = DEFAULT_SPAN
             return F.trim(text).try_cast("bigint").alias(name)
         return F.when(text != "", text).alias(name)
 
-    accepted = _split(lines, feed, span).where("reason is null")
-    return accepted.select("path", "line_no", "batch_date", *[typed(i, name) for i, name in enumerate(STOCK_FIELDS[feed])])
+    return _split(lines, feed, span).select("path", "line_no", "batch_date", "reason", "field_count", "text", *[typed(i, name) for i, name in enumerate(STOCK_FIELDS[feed])])
+
+
+def scan_stock_lines(lines: DataFrame, feed: str, span: BatchSpan = DEFAULT_SPAN) -> DataFrame:
+    """Accepted raw lines of the feed: path, line_no, batch_date and its 13 fields."""
+    return parse_stock_lines(lines, feed, span).where("reason is null").drop("reason", "field_count", "text")
 
 
 def rejected_stock_lines(lines: DataFrame, span: BatchSpan = DEFAULT_SPAN) -> DataFrame:

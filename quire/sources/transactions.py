@@ -15,8 +15,8 @@ from quire.operators.orders import ORDER_FIELDS
 FIELD_COUNT = len(ORDER_FIELDS)
 QTY_INDEX = ORDER_FIELDS.index("Qty")
 AMOUNT_FIELDS = ("Ext", "Price", "Discount")
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+AMOUNT_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _field(i: int) -> Column:
@@ -54,23 +54,25 @@ def feed_batch_date(path: Column) -> Column:
     return F.date_sub(F.try_to_date(stamp, "yyyyMMdd"), 1)
 
 
-def scan_transactions(decoded: DataFrame) -> DataFrame:
-    """Accepted lines as typed order-line rows: path, line_no, batch_date and the 22 fields."""
-    split = _split(decoded).withColumn("_reason", _reason()).where(F.col("_reason").isNull())
+def parse_transactions(decoded: DataFrame) -> DataFrame:
+    """Every non-empty line: path, line_no, batch_date, reason (null if accepted), field_count, text and the 22 typed fields."""
     cols = []
     for i, name in enumerate(ORDER_FIELDS):
         raw = _field(i)
         if name == "Qty":
-            cols.append(F.trim(raw).cast("bigint").alias(name))
+            cols.append(F.trim(raw).try_cast("bigint").alias(name))
         elif name in AMOUNT_FIELDS:
-            v = F.trim(raw)
-            cols.append(F.when(v != "", v.cast("decimal(18,4)")).alias(name))
+            cols.append(F.trim(raw).try_cast("decimal(18,4)").alias(name))
         else:
             cols.append(F.when(raw != "", raw).alias(name))
-    return split.select("path", "line_no", feed_batch_date(F.col("path")).alias("batch_date"), *cols)
+    return _split(decoded).select("path", "line_no", feed_batch_date(F.col("path")).alias("batch_date"), _reason().alias("reason"), F.col("field_count").cast("int"), "text", *cols)
+
+
+def scan_transactions(decoded: DataFrame) -> DataFrame:
+    """Accepted lines as typed order-line rows: path, line_no, batch_date and the 22 fields."""
+    return parse_transactions(decoded).where("reason is null").drop("reason", "field_count", "text")
 
 
 def quarantine_bad_lines(decoded: DataFrame) -> DataFrame:
     """Non-empty lines the parser rejects, with the first reason that applies."""
-    split = _split(decoded).withColumn("reason", _reason()).where(F.col("reason").isNotNull())
-    return split.select("path", "line_no", "reason", F.col("field_count").cast("int"), "text")
+    return parse_transactions(decoded).where("reason is not null").select("path", "line_no", "reason", "field_count", "text")
