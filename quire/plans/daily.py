@@ -8,7 +8,6 @@ here reads the clock: the run date always comes from the batch.
 
 from __future__ import annotations
 
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -23,7 +22,7 @@ from quire.operators import reports as rp
 from quire.operators import stock as st
 from quire.operators.sequencing import number_lines
 from quire.sinks import text as tx
-from quire.sources.landing import batch_calendar, latest_feed_file, match_feed_files, pin_selection, selected_rows
+from quire.sources.landing import latest_feed_file, match_feed_files, pin_selection, selected_rows
 from quire.sources.tables import FeedStore
 
 
@@ -32,12 +31,12 @@ class DailyRun:
 
     ``only`` restricts every feed to the listed batch days (a DataFrame with a
     ``batch_date`` column, one row per day); the selection itself is always
-    computed from the whole listing.
+    computed from the whole listing, unless ``selected`` names the files to read.
     """
 
     def __init__(self, store: FeedStore, span: BatchSpan = DEFAULT_SPAN, rules: Rules = RULES,
                  only: DataFrame | None = None, order_lines: DataFrame | None = None,
-                 feed_files: DataFrame | None = None):
+                 feed_files: DataFrame | None = None, selected: DataFrame | None = None):
         self.store = store
         self.spark = store.spark
         self.span = span
@@ -45,6 +44,7 @@ class DailyRun:
         self.only = only
         self._order_lines = order_lines
         self._feed_files = feed_files
+        self._selected = selected
 
     @classmethod
     def open(cls, spark, root: str, **kwargs) -> "DailyRun":
@@ -52,11 +52,7 @@ class DailyRun:
 
     def for_batches(self, batches: DataFrame) -> "DailyRun":
         return DailyRun(self.store, self.span, self.rules, only=batches, order_lines=self._order_lines,
-                        feed_files=self._feed_files)
-
-    def for_day(self, day: date) -> "DailyRun":
-        one = batch_calendar(self.spark, BatchSpan(day, day)).select("batch_date")
-        return self.for_batches(one)
+                        feed_files=self._feed_files, selected=self._selected)
 
     # ---- listing and selection ---------------------------------------------
 
@@ -70,8 +66,8 @@ class DailyRun:
 
     @cached_property
     def all_selected(self) -> DataFrame:
-        """latest_feed_file over the span, whatever ``only`` says; pinned as a literal table."""
-        return pin_selection(latest_feed_file(self.matched), self.span)
+        """latest_feed_file over the span, whatever ``only`` says, or the files that the run was given; pinned as a literal table."""
+        return pin_selection(latest_feed_file(self.matched) if self._selected is None else self._selected, self.span)
 
     @cached_property
     def selection(self) -> DataFrame:

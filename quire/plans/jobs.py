@@ -31,6 +31,7 @@ from quire.plans.publish import (
     write_companion_sheets,
 )
 from quire.plans.resent import rerun_resent_files
+from quire.plans.versions import publish_runs
 from quire.session import apply_job_settings, stage_table
 from quire.streaming.ingest import incremental_ingest, stream_order_numbering, stream_transfer_extract
 from quire.sources import decode as dc

@@ -110,36 +110,37 @@ def _sheet_task(df: DataFrame, sheet: str, path: str, days: list[date]):
     return lambda: write_batches(text, path, days, sort_cols=tuple(keys), hidden=tuple(keys))
 
 
-def _companion_tasks(spark: SparkSession, out: str, days: list[date]) -> list:
+def _companion_tasks(spark: SparkSession, out: str, days: list[date], part: str = "") -> list:
     """Writes of the header-only sheets that the credit import requires, each an empty table for every batch."""
-    return [lambda s=df.schema, p=f"{out}/CR_SAGE_UPLOAD/{sheet}": write_empty(spark, s, [f"{p}/batch_date={day}" for day in days])
+    return [lambda s=df.schema, p=f"{out}/CR_SAGE_UPLOAD/{sheet}{part}": write_empty(spark, s, [f"{p}/batch_date={day}" for day in days])
             for sheet, df in docs.credit_companion_sheets(spark).items()]
 
 
-def publish_batches(run: DailyRun, batches: DataFrame, out: str, cleared: list[date] | None = None) -> DataFrame:
+def publish_batches(run: DailyRun, batches: DataFrame, out: str, cleared: list[date] | None = None, part: str = "") -> DataFrame:
     """Write every nightly output of ``batches`` and return rows per batch and output.
 
     Earlier outputs of these batches are replaced, also by nothing, and those of the
     ``cleared`` days are emptied.  Rows are counted while they are written.
+    ``part`` names a folder inside each dataset that takes this run alone.
     """
     days = _days(batches)
     replaced = sorted({*days, *(cleared or ())})
     spark = run.spark
     published = Published(run)
     lines = published.extract_files(batches)
-    tasks = {name: lambda d=df, p=f"{out}/{name}": write_batches(d, p, replaced) for name, df in published.outputs.items()}
-    others = [lambda: write_batches(published.routed.drop("doc_type"), f"{out}/IPS_DAILY", replaced),
-              lambda: write_batches(published.moves, f"{out}/IPS_INV", replaced),
-              lambda: tx.write_text_lines(lines, f"{out}/files", replaced, *tx.FILE_ORDER),
-              lambda: write_batches(run.feed_freshness(), f"{out}/freshness_warnings", replaced),
-              *[_sheet_task(df, sheet, f"{out}/workbooks/{workbook}/{sheet}", replaced) for (workbook, sheet), df in published.sheets().items()],
-              *_companion_tasks(spark, f"{out}/workbooks", replaced)]
+    tasks = {name: lambda d=df, p=f"{out}/{name}{part}": write_batches(d, p, replaced) for name, df in published.outputs.items()}
+    others = [lambda: write_batches(published.routed.drop("doc_type"), f"{out}/IPS_DAILY{part}", replaced),
+              lambda: write_batches(published.moves, f"{out}/IPS_INV{part}", replaced),
+              lambda: tx.write_text_lines(lines, f"{out}/files{part}", replaced, *tx.FILE_ORDER),
+              lambda: write_batches(run.feed_freshness(), f"{out}/freshness_warnings{part}", replaced),
+              *[_sheet_task(df, sheet, f"{out}/workbooks/{workbook}/{sheet}{part}", replaced) for (workbook, sheet), df in published.sheets().items()],
+              *_companion_tasks(spark, f"{out}/workbooks", replaced, part)]
     written = dict(zip(tasks, run_concurrently([*tasks.values(), *others]))) | {"remapped": published.remapped()}
     # At most one row for each batch day and output.
     summary = spark.createDataFrame([(day, name, written[name].get(day, 0)) for day in days for name in NIGHTLY_OUTPUTS], "batch_date date, output string, rows bigint")
     sheet_rows = [(day, workbook, sheet, written[name].get(day, 0)) for (workbook, sheet), name in SHEET_OUTPUTS.items() for day in days]
     manifest = docs.sheet_manifest(batches, spark.createDataFrame(sheet_rows, "batch_date date, workbook string, sheet string, rows bigint"), docs.WORKBOOKS)
-    run_concurrently([lambda: write_batches(summary, f"{out}/run_counts", replaced), lambda: write_batches(manifest, f"{out}/sheet_manifest", replaced)])
+    run_concurrently([lambda: write_batches(summary, f"{out}/run_counts{part}", replaced), lambda: write_batches(manifest, f"{out}/sheet_manifest{part}", replaced)])
     return summary
 
 
