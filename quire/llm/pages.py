@@ -25,13 +25,16 @@ from quire.llm.tasks import map_batches
 # A neighbour that shares more of the lines than this is a copy, which tells nothing about the template.
 COPY_SHARE = 0.8
 
+# Quotes hold a value only after an equals sign; no alternative is tried twice, so unclosed ones cost no more than others.
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|svg|iframe|select)\b.*?(?:</\1\s*>|\Z)"""
-                    r"""|<(/?)([a-z][a-z0-9]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.S | re.I)
+                    r"""|<(/?)([a-z][a-z0-9]*)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^<>=]++|=(?!\s*+["']))*+|[^<>]*+)>|<[!?][^>]*>""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 # Words of class, id and role names that mark what is not the article.
 _ASIDE = re.compile(r"""(?:^|[^a-z])(?:ads?|advert\w*|sponsor\w*|banner|promo\w*|cookies?|consent|notice|alert|popup|modal|overlay|newsletter|subscribe|signup|login"""
                     r"""|nav|navigation|navbar|menu|breadcrumbs?|sidebar|widget|related|recommended|share|sharing|social|comments?|replies|disqus|respond"""
                     r"""|masthead|contentinfo|complementary|search|pagination|pager|footer)(?:$|[^a-z])""", re.I)
+# Layout marks such as has-sidebar tell what is beside an element, not what it is.
+_BESIDE = re.compile(r"(?<![\w-])(?:has|with|no)-[\w-]+", re.I)
 _APART = frozenset("nav footer aside form button dialog menu head".split())
 _CONTENT = frozenset(("article", "main"))
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -49,8 +52,8 @@ def page_lines(html: str) -> list[Line]:
     """The page's text blocks outside elements that never hold the article."""
     lines: list[Line] = []
     parts: list[str] = []
-    stack: list[tuple[str, bool, bool]] = []  # name, apart from the text, inside an article
-    apart = protected = False
+    stack: list[tuple[str, bool, bool, bool]] = []  # name, apart from the text, inside an article, apart as a form alone
+    apart = protected = form = False
     at = 0
 
     def end_block() -> None:
@@ -79,13 +82,17 @@ def page_lines(html: str) -> list[Line]:
             # A start tag closes a paragraph only in its own container.
             if depth is not None and (token[2] or all(x[0] in _INLINE for x in stack[depth + 1:])):
                 del stack[depth:]
-                _, apart, protected = stack[-1] if stack else ("", False, False)
+                _, apart, protected, form = stack[-1] if stack else ("", False, False, False)
             if token[2]:
                 continue
-        names = " ".join(_NAMES.findall(token[4])) if token[4] else ""
-        apart = apart or name in _APART or name == "header" and not protected or bool(names and name not in ("html", "body") and _ASIDE.search(names))
+        names = _BESIDE.sub("", " ".join(_NAMES.findall(token[4]))) if token[4] else ""
+        if form and name in _CONTENT:  # some sites put the whole page into a form
+            apart = form = False
+        marked = name in _APART and name != "form" or name == "header" and not protected or bool(names and name not in ("html", "body") and _ASIDE.search(names))
+        form = not marked and (form or name == "form" and not apart)
+        apart = apart or marked or form
         protected = protected or name in _CONTENT and not apart
-        stack.append((name, apart, protected))
+        stack.append((name, apart, protected, form))
     if not apart and at < len(html):
         parts.append(unescape(html[at:]))
     end_block()
