@@ -26,6 +26,13 @@ def complete_batches(selection: DataFrame, span: BatchSpan = DEFAULT_SPAN) -> Da
     return batch_calendar(selection.sparkSession, span).join(findings, "batch_date", "left_anti")
 
 
+def arrival_delay(selection: DataFrame) -> DataFrame:
+    """Hours from the start of each batch's run date (00:00 UTC) to the arrival of its last selected file; negative if all came before."""
+    start = F.unix_date(F.date_add("batch_date", 1)).cast("bigint") * F.lit(86_400_000_000)
+    last = selection.groupBy("batch_date").agg(F.max(F.unix_micros("modification_time")).alias("last"))
+    return last.select("batch_date", ((F.col("last") - start) / F.lit(3_600_000_000)).cast("double").alias("hours"))
+
+
 def feed_freshness(selection: DataFrame, moves: DataFrame, positions: DataFrame, lines: int = 10) -> DataFrame:
     """Stale-date check on the first ``lines`` rows of each selected non-empty stock file.
 

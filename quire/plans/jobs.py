@@ -48,6 +48,11 @@ def _run(spark: SparkSession, root: str) -> DailyRun:
 
 # ---- landing and gates -------------------------------------------------------
 
+def scan_latency(spark: SparkSession, root: str) -> DataFrame:
+    """How long after the start of its run date each batch's last file arrived, to plan the nightly start."""
+    return qa.arrival_delay(_run(spark, root).all_selected)
+
+
 def match_feed_files(spark: SparkSession, root: str) -> DataFrame:
     """Each landed file tagged with its feed and batch by the naming rules."""
     return _run(spark, root).matched
