@@ -1,11 +1,13 @@
-"""Questions about a run of batches: late and repeated order lines, returns by account, and days of stock cover."""
+"""Questions about a run of batches: late and repeated order lines, returns and credits by account, demand and stock over days."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.operators.orders import ORDER_FIELDS
+from quire.operators.sequencing import BUCKET_BITS, carry_forward
+from quire.operators.stock import units_on_hand
 
 
 def late_order_lines(numbered: DataFrame) -> DataFrame:
@@ -51,6 +53,69 @@ def days_of_cover(demand: DataFrame, stock: DataFrame, days: int) -> DataFrame:
     Of several stock counts for a title the smallest is used, cut to whole units.
     """
     sold = demand.groupBy("ISBN").agg(F.sum("IPS_Qty").cast("bigint").alias("sold")).where("sold > 0")
-    on_hand = stock.where("INGOH is not null").groupBy("ISBN").agg(F.min(F.col("INGOH").cast("bigint")).alias("on_hand"))
     cover = F.greatest("on_hand", F.lit(0)).cast("double") * days / F.col("sold")
-    return sold.join(on_hand, "ISBN").select("ISBN", "sold", "on_hand", cover.alias("days_of_cover"))
+    return sold.join(units_on_hand(stock), "ISBN").select("ISBN", "sold", "on_hand", cover.alias("days_of_cover"))
+
+
+# Days of the recent window, the batch's own included, and of the window before it.
+RECENT_DAYS, EARLIER_DAYS = 7, 28
+
+
+def demand_trend(demand: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each title's daily demand in the week up to a batch against the four weeks before.
+
+    ``deliveries`` holds the selected order file of each batch day, at most one a day.
+    Days without a file or with an empty one don't count as days without sales.
+    """
+    day = F.unix_date("batch_date")
+    spans = {"recent": (1 - RECENT_DAYS, 0), "earlier": (1 - RECENT_DAYS - EARLIER_DAYS, -RECENT_DAYS)}
+
+    def windows(key: str) -> dict:
+        return {name: Window.partitionBy(key).orderBy(day).rangeBetween(*span) for name, span in spans.items()}
+
+    days = deliveries.select("batch_date", *[F.count_if(F.col("length") > 0).over(w).alias(f"{name}_days") for name, w in windows("feed").items()])
+    sums = demand.select("batch_date", "ISBN", *[F.coalesce(F.sum("IPS_Qty").over(w), F.lit(0)).alias(f"{name}_qty") for name, w in windows("ISBN").items()])
+    trend = F.when((F.col("earlier_qty") > 0) & (F.col("recent_days") > 0) & (F.col("earlier_days") > 0),
+                   (F.col("recent_qty") / F.col("recent_days")) / (F.col("earlier_qty") / F.col("earlier_days")))
+    return (sums.join(F.broadcast(days), "batch_date")
+            .select("batch_date", "ISBN", "recent_qty", "recent_days", "earlier_qty", "earlier_days", trend.alias("trend")))
+
+
+def stuck_stock(held: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Stretches of successive file days on which a title stayed on hold or in process.
+
+    ``held`` holds the position rows with such a code, ``deliveries`` the selected position
+    file of each batch day, at most one a day.  Days without a file neither end a stretch nor count.
+    """
+    by_day = Window.partitionBy("feed").orderBy("batch_date")
+    days = deliveries.where("length > 0").select("batch_date", F.row_number().over(by_day).alias("day"), F.count(F.lit(1)).over(Window.partitionBy("feed")).alias("days"))
+    rows = (held.where("QTY > 0 and ISBN is not null").groupBy("ISBN", "Invcode", "batch_date").agg(F.sum("QTY").alias("qty"))
+            .join(F.broadcast(days), "batch_date"))
+    # Along a stretch the file day and the row's place grow together.
+    place = F.row_number().over(Window.partitionBy("ISBN", "Invcode").orderBy("day"))
+    return (rows.withColumn("stretch", F.col("day") - place).groupBy("ISBN", "Invcode", "stretch")
+            .agg(F.min("batch_date").alias("first_date"), F.max("batch_date").alias("last_date"), F.count(F.lit(1)).alias("file_days"),
+                 F.max_by("qty", "day").alias("last_qty"), (F.max("day") == F.max("days")).alias("still_held"))
+            .drop("stretch"))
+
+
+def overpaid_credits(routed: DataFrame) -> DataFrame:
+    """Credit lines that refund more per copy than the account last paid for the title in the same currency.
+
+    The sale compared is the latest one before the credit.  Lines are sorted by account, title
+    and currency in parts of one batch and 2^16 line positions, so a busy account spreads over tasks.
+    """
+    keys, place = ["Billto", "ISBN", "Currenttyp"], ["batch_date", "line_no"]
+    sale = F.when((F.col("doc_type") == "SL") & (F.col("Qty") > 0) & (F.col("Ext") > 0), F.struct(*place, "Qty", "Ext"))
+    credit = F.col("doc_type") == "CR"
+    lines = routed.dropna(subset=keys).withColumn("sale", sale).where(credit | F.col("sale").isNotNull())
+    lines = lines.select(*keys, *place, "path", "doc_type", "Qty", "Ext", "sale")
+    bucket = F.struct("batch_date", F.shiftright("line_no", BUCKET_BITS))
+    found = carry_forward(lines, keys, place, bucket, ["sale"]).where(credit & F.col("sale").isNotNull())
+    copies = F.col("sale.Qty").cast("decimal(15,0)")
+    excess = F.abs("Ext") * copies - F.abs("Qty").cast("decimal(15,0)") * F.col("sale.Ext")
+    # Whole cents, halves rounded up, from exact products: a rounded quotient could be rounded twice.
+    cents = F.expr("(200 * excess + copies) div (2 * copies)").cast("decimal(16,0)")
+    return (found.withColumns({"copies": copies, "excess": excess}).where("excess > 0").withColumn("cents", cents).where("cents > 0")
+            .select(*place[:1], "path", "line_no", "Billto", "ISBN", F.col("sale.batch_date").alias("sale_batch_date"), F.col("sale.line_no").alias("sale_line_no"),
+                    (F.col("cents") / 100).cast("decimal(18,2)").alias("overpaid")))

@@ -71,3 +71,21 @@ def lookup_key_conflicts(account_map: DataFrame, item_master: DataFrame, warehou
     return (_conflicts(account_map, "account_map", F.col("Billto"), "Ssacct")
             .unionByName(_conflicts(item_master, "item_master", F.trim(F.col("ITEMNO")), "DESC"))
             .unionByName(_conflicts(warehouse_stock, "warehouse_stock", F.col("ISBN"), "INGOH")))
+
+
+def order_date_forms(lines: DataFrame) -> DataFrame:
+    """How each order file writes its slash dates: month first, day first, either or mixed.
+
+    Each date has a bit for every order in which it is a calendar date, and a bitwise AND
+    over a file leaves the orders that fit all its dates.  ``misread`` counts the dates of a
+    day-first file that the rules, which read the month first, would take for another day.
+    """
+    pdate = F.trim("Pdate")
+    month_first, day_first = F.try_to_date(pdate, "M/d/yyyy"), F.try_to_date(pdate, "d/M/yyyy")
+    slashes = lines.where(F.regexp_like(pdate, F.lit(r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"))).select("batch_date", "path", month_first.alias("m"), day_first.alias("d"))
+    fits = F.when(F.col("m").isNotNull(), 1).otherwise(0) + F.when(F.col("d").isNotNull(), 2).otherwise(0)
+    found = slashes.withColumn("fits", fits).where("fits > 0").groupBy("batch_date", "path").agg(
+        F.count(F.lit(1)).alias("slash_dates"), F.bit_and("fits").alias("fits"), F.count_if(F.col("m") != F.col("d")).alias("differ"))
+    return found.select("batch_date", "path", "slash_dates",
+                        F.element_at(F.array(*map(F.lit, ("mixed", "month_first", "day_first", "either"))), F.col("fits") + 1).alias("date_order"),
+                        F.when(F.col("fits") == 2, F.col("differ")).otherwise(0).alias("misread"))

@@ -61,3 +61,22 @@ def transfer_corrections(files: DataFrame, moves: DataFrame, rules: Rules = RULE
         F.sum(F.when(F.col("is_first"), F.col("Qty")).otherwise(none)).alias("first_qty"),
         F.sum(F.when(F.col("is_first"), none).otherwise(F.col("Qty"))).alias("selected_qty"))
     return sums.withColumn("correction", F.col("selected_qty") - F.col("first_qty")).where("correction <> 0")
+
+
+DOCUMENT_LINE = ["batch_date", "doc_type", "Ordnum", "Billto", "ISBN", "Whs"]
+
+
+def document_corrections(posted: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Quantities and values to correct where a day's documents were imported before its corrected file came.
+
+    Both tables hold routed order lines.  They are summed by document type, order, account,
+    title and warehouse, where null is a value of its own; a line that changes its type shows under both.
+    """
+    def side(routed: DataFrame, name: str, other: str) -> DataFrame:
+        qty, ext = F.lit(0).cast("bigint"), F.lit(0).cast("decimal(18,4)")
+        return routed.select(*DOCUMENT_LINE, F.col("Qty").alias(f"{name}_qty"), qty.alias(f"{other}_qty"),
+                             F.coalesce("Ext", ext).alias(f"{name}_ext"), ext.alias(f"{other}_ext"))
+
+    rows = side(posted, "posted", "corrected").unionByName(side(corrected, "corrected", "posted"))
+    sums = rows.groupBy(*DOCUMENT_LINE).agg(*[F.sum(c).alias(c) for c in ("posted_qty", "corrected_qty", "posted_ext", "corrected_ext")])
+    return sums.where("posted_qty <> corrected_qty or posted_ext <> corrected_ext")

@@ -11,7 +11,7 @@ group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.config import RULES
@@ -37,15 +37,16 @@ def ordinal_within(df: DataFrame, group: list[str], order_col: str, out: str,
 
 
 def number_lines(lines: DataFrame, order_id_start: int = RULES.order_id_start,
-                 bucket_bits: int = BUCKET_BITS) -> DataFrame:
+                 bucket_bits: int = BUCKET_BITS, batch: str = "batch_date") -> DataFrame:
     """Add ``Line_num`` and ``Order_id`` to a batch's order lines, before any filter.
 
     ``Line_num`` is the line's position among the batch's lines with the same
     ``Ordnum`` (exact text; all null order numbers of a batch form one order) in
     ``line_no`` order.  ``Order_id`` numbers orders by their first line, from
-    ``order_id_start``, with no gaps; it restarts every batch.
+    ``order_id_start``, with no gaps; it restarts every batch.  ``batch`` is the
+    column that tells batches apart.
     """
-    keys = ["batch_date", "_kn", "_kv"]
+    keys = [batch, "_kn", "_kv"]
     tagged = lines.withColumns({
         "_kn": F.col("Ordnum").isNull(),
         "_kv": F.coalesce(F.col("Ordnum"), F.lit("")),
@@ -61,7 +62,7 @@ def number_lines(lines: DataFrame, order_id_start: int = RULES.order_id_start,
         (F.row_number().over(in_order) == 1).alias("_leading"),
     )
     orders = per_bucket.where("_leading").select(*keys, F.col("_first").alias("_first_line"))
-    ranked = ordinal_within(orders, ["batch_date"], "_first_line", "_rank", bucket_bits)
+    ranked = ordinal_within(orders, [batch], "_first_line", "_rank", bucket_bits)
     order_ids = ranked.select(*keys, (F.col("_rank") + F.lit(order_id_start - 1)).alias("Order_id"))
     bucket_info = per_bucket.select(*keys, "_bucket", "_offset").join(order_ids, keys, "inner")
     joined = tagged.join(bucket_info, [*keys, "_bucket"], "inner")
@@ -89,3 +90,34 @@ def sorted_ordinal(df: DataFrame, group: list[str], order_cols: list[str], out:
     joined = ranged.join(offsets, [*group, "_pid"], "inner")
     inside = Window.partitionBy(*group, "_pid").orderBy(*order_cols)
     return joined.withColumn(out, F.row_number().over(inside) + F.col("_po")).drop("_pid", "_po")
+
+
+def running_total(df: DataFrame, group: list[str], order_col: str, value: str, out: str,
+                  bucket_bits: int = BUCKET_BITS) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the row and all before it within ``group`` by ``order_col``.
+
+    ``order_col`` must be a non-null integer, distinct within a group.
+    """
+    tagged = df.withColumn("_tb", F.shiftright(F.col(order_col), bucket_bits))
+    before = Window.partitionBy(*group).orderBy("_tb").rowsBetween(Window.unboundedPreceding, -1)
+    sums = tagged.groupBy(*group, "_tb").agg(F.sum(value).alias("_ts"))
+    offsets = sums.select(*group, "_tb", F.coalesce(F.sum("_ts").over(before), F.lit(0)).alias("_to"))
+    inside = Window.partitionBy(*group, "_tb").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    return (tagged.join(offsets, [*group, "_tb"], "inner")
+            .withColumn(out, F.sum(value).over(inside) + F.col("_to")).drop("_tb", "_to"))
+
+
+def carry_forward(df: DataFrame, group: list[str], order_cols: list[str], bucket: Column, values: list[str]) -> DataFrame:
+    """Replace every null in the columns ``values`` by the latest value before it within ``group``.
+
+    ``bucket`` never falls along ``order_cols`` and cuts a group into pieces that fit a task;
+    rows must be distinct by ``order_cols``, and the group's columns not null.
+    """
+    tagged = df.withColumn("_cb", bucket)
+    place = F.struct(*order_cols)
+    latest = tagged.groupBy(*group, "_cb").agg(*[F.max_by(v, F.when(F.col(v).isNotNull(), place)).alias(v) for v in values])
+    before = Window.partitionBy(*group).orderBy("_cb").rowsBetween(Window.unboundedPreceding, -1)
+    carried = latest.select(*group, "_cb", *[F.last(v, True).over(before).alias(f"_before_{v}") for v in values])
+    inside = Window.partitionBy(*group, "_cb").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    filled = {v: F.coalesce(F.last(v, True).over(inside), F.col(f"_before_{v}")) for v in values}
+    return tagged.join(carried, [*group, "_cb"], "inner").withColumns(filled).select(*df.columns)

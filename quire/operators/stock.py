@@ -12,14 +12,23 @@ POSITION_FIELDS = ["F1", "Fdate", "San", "ISBN10", "F5", "ISBN", "Invcode", "QTY
 LOCKED_FIELDS = POSITION_FIELDS[:8]
 
 
+def warehouse_sales(routed: DataFrame) -> DataFrame:
+    """Sales lines of a known title that ship from the main warehouse."""
+    return routed.where((F.col("doc_type") == "SL") & (F.col("Whs") == "ING") & F.col("ISBN").isNotNull())
+
+
+def units_on_hand(stock: DataFrame) -> DataFrame:
+    """``ISBN`` and ``on_hand``: the smallest of a title's stock counts, cut to whole units."""
+    return stock.where("INGOH is not null").groupBy("ISBN").agg(F.min(F.col("INGOH").cast("bigint")).alias("on_hand"))
+
+
 def warehouse_demand(routed: DataFrame) -> DataFrame:
     """Sold quantity per batch and ISBN over sales lines shipping from the main warehouse.
 
     The sum is partial-aggregated before the shuffle, so a best-selling title
     costs one row per map task, not one per line.
     """
-    return (routed.where((F.col("doc_type") == "SL") & (F.col("Whs") == "ING") & F.col("ISBN").isNotNull())
-            .groupBy("batch_date", "ISBN").agg(F.sum("Qty").cast("bigint").alias("IPS_Qty")))
+    return warehouse_sales(routed).groupBy("batch_date", "ISBN").agg(F.sum("Qty").cast("bigint").alias("IPS_Qty"))
 
 
 def stock_shortfall(demand: DataFrame, on_hand: DataFrame | None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quire.config import DEFAULT_RERUN_CUTOFF
 from quire.operators import analysis as an
+from quire.operators.allocation import transfer_allocation as allocated_transfers
 from quire.operators import documents as docs
 from quire.operators import orders as od
 from quire.operators import quality as qa
@@ -25,6 +26,7 @@ from quire.plans.publish import (
     export_from_staged,
     manual_rerun_day,
     nightly_batch,
+    number_raw_feed,
     run_reports,
     sheet_manifest,
     stage_batch,
@@ -325,13 +327,6 @@ def report_adjustments(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root).report("report_adjustments")
 
 
-# The publishing and streaming jobs live beside their plans and are listed
-# here so every query function is reachable from this one module.
-PUBLISHING_JOBS = (archive_raw_feeds, export_from_staged, manual_rerun_day, nightly_batch, run_reports,
-                   sheet_manifest, stage_batch)
-STREAMING_JOBS = (incremental_ingest, stream_order_numbering, stream_transfer_extract)
-
-
 # ---- analysis --------------------------------------------------------------------
 
 def late_order_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -375,3 +370,27 @@ def transfer_corrections(spark: SparkSession, root: str) -> DataFrame:
 def credit_companion_sheets(spark: SparkSession, root: str) -> DataFrame:
     """Write the header-only sheets of each batch's credit workbook; one row per batch, sheet and column."""
     return write_companion_sheets(spark, root)
+
+
+def transfer_allocation(spark: SparkSession, root: str) -> DataFrame:
+    """Which of the distributor's stock covers which order line that the main warehouse can't fill."""
+    run = _run(spark, root)
+    return allocated_transfers(run.routed_unnumbered, run.store.warehouse_stock, run.position_rows, run.rules)
+
+
+def demand_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Each title's recent daily demand against the weeks before, to restock titles that take off."""
+    run = _run(spark, root)
+    return an.demand_trend(run.warehouse_demand(), run.all_selected.where("feed = 'transactions'"))
+
+
+def stuck_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Titles that stay on quality hold or in process at the main site day after day."""
+    run = _run(spark, root)
+    held = [df.select("batch_date", "ISBN", "Invcode", "QTY") for df in (run.locked_stock(), run.in_process_stock())]
+    return an.stuck_stock(held[0].unionByName(held[1]), run.all_selected.where("feed = 'positions'"))
+
+
+def overpaid_credits(spark: SparkSession, root: str) -> DataFrame:
+    """Credits that refund more per copy than the account last paid for the title."""
+    return an.overpaid_credits(_run(spark, root).routed_unnumbered)

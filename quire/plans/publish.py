@@ -13,17 +13,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.config import DEFAULT_RERUN_DAY, DEFAULT_SPAN, BatchSpan
+from quire.config import DEFAULT_RERUN_DAY, DEFAULT_SPAN, RULES, BatchSpan, Rules
 from quire.operators import documents as docs
 from quire.operators import movements as mv
 from quire.operators import orders as od
 from quire.operators import reports as rp
 from quire.operators import stock as st
+from quire.operators.sequencing import number_lines
 from quire.plans.daily import DailyRun
 from quire.session import checkpoint_dir, output_root, stage_table
 from quire.sinks import text as tx
 from quire.sinks.datasets import counted_by_day, run_concurrently, write_batches, write_empty
+from quire.sources.decode import decode_replacing
 from quire.sources.landing import STANDARD_NAMES, batch_calendar
+from quire.sources.tables import FeedStore
+from quire.sources.transactions import feed_batch_date
 
 NIGHTLY_OUTPUTS = ("transfer_extract", "transfer_upload", "review_header", "review_detail", "credit_header",
                    "credit_detail", "sales_header", "sales_detail", "stock_shortfall", "locked_stock",
@@ -213,6 +217,25 @@ def stage_batch(spark: SparkSession, root: str) -> DataFrame:
                     "stale"))
 
 
+def number_raw_lines(lines: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """Raw lines of transaction files with the line number and order id that the load needs: path, line_no, text.
+
+    Lines are not parsed: the order number is the text before the first tab, and lines
+    with too few or too many fields stay.  Empty lines are left out.
+    """
+    kept = decode_replacing(lines).where("text <> ''").withColumn("Ordnum", F.substring_index("text", "\t", 1))
+    numbered = number_lines(kept, rules.order_id_start, batch="path")
+    return numbered.select("path", "line_no", F.concat_ws("\t", "text", "Line_num", "Order_id").alias("text"))
+
+
+def number_raw_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Number the re-sent transaction files and write each batch's as IPS_DAILY.TXT, in line order."""
+    numbered = stage_table(number_raw_lines(FeedStore(spark, root).feed_lines), "numbered_lines")
+    files = numbered.withColumns({"batch_date": feed_batch_date(F.col("path")), "file": F.lit("IPS_DAILY.TXT")}).where("batch_date is not null")
+    tx.write_text_lines(files, output_root(spark) + "/raw_numbered/files", _days(files.select("batch_date").distinct()), "line_no")
+    return numbered
+
+
 # ---- exports and reports -------------------------------------------------------
 
 def sheet_manifest(spark: SparkSession, root: str) -> DataFrame:

@@ -49,3 +49,11 @@ def decode_feed_text(lines: DataFrame) -> DataFrame:
 def scrub_text(decoded: DataFrame) -> DataFrame:
     """Delete every double quote, apostrophe and comma; everything else stays in order."""
     return decoded.select("path", "line_no", F.translate(F.col("text"), SCRUBBED_CHARS, "").alias("text"))
+
+
+def decode_replacing(lines: DataFrame) -> DataFrame:
+    """Each raw line read as UTF-8 whatever its file holds: path, line_no, text.
+
+    Every ill-formed part of a character becomes one U+FFFD.
+    """
+    return lines.select("path", "line_no", drop_trailing_cr(F.make_valid_utf8(F.col("line").cast("string"))).alias("text"))
