@@ -4,7 +4,8 @@ Pages are sorted by host and URL path, so a page's neighbours are those whose
 addresses are most alike, and most alike in template.  The text lines of a page
 and of its nearest neighbour are aligned by their longest common subsequence;
 lines that both share belong to the template and go.  An article or main element
-protects its lines: pages that carry the same article stay whole.
+protects its lines, so pages that carry the same article stay whole, but for elements
+inside it whose names leave open whether they belong to the text: the other page decides.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quire.llm.tasks import map_batches
 
-# A neighbour that shares more of the lines than this is a copy, which tells nothing about the template.
+# A neighbour that shares more of the characters than this is a copy, which tells nothing about the template.
 COPY_SHARE = 0.8
 
 # Quotes hold a value only after an equals sign; no alternative is tried twice, so unclosed ones cost no more than others.
@@ -30,13 +31,18 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|texta
                     r"""|<(/?)([a-z][a-z0-9]*)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^<>=]++|=(?!\s*+["']))*+|[^<>]*+)>|<[!?][^>]*>""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 # Words of class, id and role names that mark what is not the article.
-_ASIDE = re.compile(r"""(?:^|[^a-z])(?:ads?|advert\w*|sponsor\w*|banner|promo\w*|cookies?|consent|notice|alert|popup|modal|overlay|newsletter|subscribe|signup|login"""
+_ASIDE = re.compile(r"""ads?|advert\w*|sponsor\w*|banner|promo\w*|cookies?|consent|notice|alert|popup|modal|overlay|newsletter|subscribe|signup|login"""
                     r"""|nav|navigation|navbar|menu|breadcrumbs?|sidebar|widget|related|recommended|share|sharing|social|comments?|replies|disqus|respond"""
-                    r"""|masthead|contentinfo|complementary|search|pagination|pager|footer)(?:$|[^a-z])""", re.I)
+                    r"""|masthead|contentinfo|complementary|search|pagination|pager|footer""")
+# Words that tell no more than the shape or place of an element.
+_SHAPE = frozenset("area bar block body bottom box button buttons container content form group header icons inner item items left link links list main panel"
+                   " posts right section site text title top unit wrap wrapper".split())
+_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Layout marks such as has-sidebar tell what is beside an element, not what it is.
 _BESIDE = re.compile(r"(?<![\w-])(?:has|with|no)-[\w-]+", re.I)
 _APART = frozenset("nav footer aside form button dialog menu head".split())
 _CONTENT = frozenset(("article", "main"))
+_CONTENT_TAG = re.compile("<(?:article|main)[^a-z]", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements whose start tag ends an open one of the same kind.
@@ -46,20 +52,48 @@ _ENDS_ITSELF = frozenset("p li dt dd tr td th option".split())
 class Line(NamedTuple):
     text: str
     protected: bool
+    doubtful: bool = False
+
+
+def _mark(attributes: str) -> tuple[bool, bool]:
+    """Whether the names of an element set it apart, and whether they leave that open.
+
+    comment-list says nothing but comments; notice-period may well be what an article is about.
+    """
+    open_question = False
+    for name in _BESIDE.sub("", " ".join(_NAMES.findall(attributes))).split():
+        parts = [part.lower() for part in _PARTS.findall(name)]
+        marks = [part for part in parts if _ASIDE.fullmatch(part)]
+        if marks and all(part in marks or part in _SHAPE for part in parts):
+            return True, False
+        open_question = open_question or bool(marks)
+    return False, open_question
 
 
 def page_lines(html: str) -> list[Line]:
-    """The page's text blocks outside elements that never hold the article."""
+    """The page's text blocks outside elements that never hold the article.
+
+    If the only article lies in an element whose names set it apart, those names don't count.
+    """
+    lines = _lines(html, True)
+    if _CONTENT_TAG.search(html) and not any(line.protected for line in lines):
+        inside = _lines(html, False)
+        if any(line.protected for line in inside):
+            return inside
+    return lines
+
+
+def _lines(html: str, judge_wrappers: bool) -> list[Line]:
     lines: list[Line] = []
     parts: list[str] = []
-    stack: list[tuple[str, bool, bool, bool]] = []  # name, apart from the text, inside an article, apart as a form alone
-    apart = protected = form = False
+    stack: list[tuple[str, bool, bool, bool, bool]] = []  # name, apart from the text, inside an article, apart as a form alone, doubtful
+    apart = protected = form = doubtful = False
     at = 0
 
     def end_block() -> None:
         text = " ".join("".join(parts).split())
         if text:
-            lines.append(Line(text, protected))
+            lines.append(Line(text, protected, doubtful))
         parts.clear()
 
     for token in _TOKEN.finditer(html):
@@ -82,17 +116,18 @@ def page_lines(html: str) -> list[Line]:
             # A start tag closes a paragraph only in its own container.
             if depth is not None and (token[2] or all(x[0] in _INLINE for x in stack[depth + 1:])):
                 del stack[depth:]
-                _, apart, protected, form = stack[-1] if stack else ("", False, False, False)
+                _, apart, protected, form, doubtful = stack[-1] if stack else ("", False, False, False, False)
             if token[2]:
                 continue
-        names = _BESIDE.sub("", " ".join(_NAMES.findall(token[4]))) if token[4] else ""
+        named, unsure = _mark(token[4]) if token[4] and name not in ("html", "body") and (judge_wrappers or protected) else (False, False)
         if form and name in _CONTENT:  # some sites put the whole page into a form
             apart = form = False
-        marked = name in _APART and name != "form" or name == "header" and not protected or bool(names and name not in ("html", "body") and _ASIDE.search(names))
+        marked = name in _APART and name != "form" or name == "header" and not protected or named
         form = not marked and (form or name == "form" and not apart)
         apart = apart or marked or form
+        doubtful = unsure or doubtful and name not in _CONTENT
         protected = protected or name in _CONTENT and not apart
-        stack.append((name, apart, protected, form))
+        stack.append((name, apart, protected, form, doubtful))
     if not apart and at < len(html):
         parts.append(unescape(html[at:]))
     end_block()
@@ -126,24 +161,29 @@ class _Page(NamedTuple):
     lines: list[Line]
 
 
+def _shared(page: _Page, other: _Page) -> set[int] | None:
+    """Positions of the page's lines that the other one shares; None if the two are copies."""
+    texts = [line.text for line in page.lines]
+    found = common_lines(texts, [line.text for line in other.lines])
+    return found if sum(len(texts[i]) for i in found) <= COPY_SHARE * sum(map(len, texts)) else None
+
+
 def main_text(page: _Page, neighbours: list[_Page]) -> str:
-    """The protected lines, or if there are none the lines that the nearest neighbour doesn't share."""
-    own = [line.text for line in page.lines if line.protected]
-    if not own:
-        own = [line.text for line in page.lines]
-        near = sorted((n for n in neighbours if n.host == page.host), key=lambda n: -len(commonprefix([n.path, page.path])))
-        for other in near:
-            shared = common_lines(own, [line.text for line in other.lines])
-            if len(shared) <= COPY_SHARE * len(own):
-                own = [text for i, text in enumerate(own) if i not in shared]
-                break
-    return "\n\n".join(own)
+    """The lines of the article without doubtful ones that the nearest other page shares; without an article, all that it doesn't share."""
+    article = any(line.protected for line in page.lines)
+    own = {i: line for i, line in enumerate(page.lines) if line.protected or not article}
+    if not article or any(line.doubtful for line in own.values()):
+        near = sorted((n for n in neighbours if n.host == page.host and n.lines), key=lambda n: -len(commonprefix([n.path, page.path])))
+        shared = next((found for found in (_shared(page, n) for n in near) if found is not None), set())
+        own = {i: line for i, line in own.items() if i not in shared or article and not line.doubtful}
+    return "\n\n".join(line.text for line in own.values())
 
 
 def with_main_text(df: DataFrame, html_col: str = "html", url_col: str = "url", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
     """``keep`` columns and the main ``text`` of every page; null and empty pages have an empty text.
 
     Hosts are compared without ``www.``; a page without a host has no neighbour.
+    A page is compared with the next one and with the last one before it that is no copy.
     Pages of one host spread over many tasks; at a task's edge a page has one neighbour.
     """
     url = F.coalesce(F.col(f"`{url_col}`").cast("string"), F.lit(""))
@@ -169,7 +209,9 @@ def with_main_text(df: DataFrame, html_col: str = "html", url_col: str = "url",
                 following = _Page(row[:n], row[n], row[n + 1], page_lines(row[n + 2].as_py()))
                 if page:
                     done.append((*page.fields, main_text(page, [x for x in (before, following) if x and x.host])))
-                before, page = page, following
+                if not (page and before and before.host == page.host == following.host and _shared(following, page) is None):
+                    before = page
+                page = following
             if done:
                 yield emit(done)
         if page:
