@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 LEAST_CHARS = 20
 LEAST_DOCUMENTS = 3
@@ -47,7 +48,8 @@ def kept_runs(df: DataFrame, text_col: str = "text", id_col: str = "doc_id", lea
     """
     lines = df.select(F.col(f"`{id_col}`").alias("id"), _line_hashes(F.coalesce(F.col(f"`{text_col}`"), F.lit("")), least_chars).alias("keys"))
     present = lines.select("id", F.explode(F.filter(F.array_distinct("keys"), lambda k: k.isNotNull())).alias("key"))
-    group = F.pmod(F.coalesce(F.col("id").cast("bigint"), F.lit(0)), F.lit(GROUPS)).alias("part")
+    number = F.col("id").cast("bigint") if isinstance(df.schema[id_col].dataType, IntegralType) else F.xxhash64("id")
+    group = F.pmod(F.coalesce(number, F.lit(0)), F.lit(GROUPS)).alias("part")
     counted = present.groupBy("key", group).agg(F.max("id").alias("id"), F.count(F.lit(1)).alias("n"))
     ordered = counted.repartitionByRange("key")
     by_hash = Window.partitionBy("key")
