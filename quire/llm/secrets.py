@@ -1,9 +1,9 @@
 """Finding credentials in texts, with Spark functions only.
 
 Three patterns find assigned passwords and tokens, access key ids and long
-hexadecimal strings.  Two first-order character models, one of strings that the
-patterns find and one of ordinary identifiers and words, judge every other long
-token by its log-likelihood ratio and add those that look random.
+hexadecimal strings.  Two first-order character models, one of random strings and
+one of ordinary identifiers and words, judge every other long token by its
+log-likelihood ratio and add those that look random.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ TOKEN = "[A-Za-z0-9+/_=-]{20,}"
 WORD = "[A-Za-z0-9+/_=-]{6,}"
 TRAINING_TEXTS = 20_000
 # A token is random if its mean log-likelihood ratio for each character pair exceeds this.
-# In documents kept from training, names joined from words scored below 0; 20 random letters of both cases scored above 0.7.
+# In documents kept from training, one in a thousand names joined from words scored above 0.25, and random keys of 20 to 40
+# characters above 1.1, or above 0.5 if they hold capitals and digits alone.
 LEAST_RATIO = 0.7
 _CHARACTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 _BLOCK = 256
@@ -76,7 +77,8 @@ def _pairs(token: Column) -> Column:
 def train_character_models(df: DataFrame, text_col: str = "text", texts: int = TRAINING_TEXTS) -> CharacterModels:
     """Models from about ``texts`` texts, chosen by hash and read whole.
 
-    Values that the patterns find are labelled random, other tokens ordinary.
+    Random samples are digests of the texts, written in Base64, so they owe nothing to what
+    the patterns know.  Tokens of the texts are labelled ordinary, but for those patterns find.
     What reaches the driver is at most one row for each pair of characters.
     """
     total = df.count()
@@ -84,10 +86,10 @@ def train_character_models(df: DataFrame, text_col: str = "text", texts: int = T
     text = F.col(f"`{text_col}`").cast("string")
     sample = df.select(text.alias("text")).where((F.pmod(F.xxhash64("text"), F.lit(1 << 30)) <= int(share * (1 << 30))) & F.col("text").isNotNull())
     found = F.concat(*_base(F.col("text")).values())
-    rows = sample.select(F.transform(found, lambda x: x["value"]).alias("random"), F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"))
+    rows = sample.select(F.base64(F.unhex(F.sha2("text", 512))).alias("digest"), F.transform(found, lambda x: x["value"]).alias("found"), F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"))
     named = rows.select(F.explode(F.concat(
-        F.transform("random", lambda v: F.struct(F.lit(True).alias("random"), F.regexp_replace(v, r"\.", "").alias("token"))),
-        F.transform(F.array_except("words", "random"), lambda v: F.struct(F.lit(False).alias("random"), v.alias("token"))))).alias("x"))
+        F.array(F.struct(F.lit(True).alias("random"), F.rtrim("digest", F.lit("=")).alias("token"))),
+        F.transform(F.array_except("words", "found"), lambda v: F.struct(F.lit(False).alias("random"), v.alias("token"))))).alias("x"))
     # Tokens that hold a found value, such as the whole assignment, are no ordinary words.
     ordinary = named.select("x.*").where("length(token) > 1").where(F.col("random") | ~F.col("token").rlike(f"{ACCESS_KEY}|{HEX}|(?i:password|passwd|secret|token|key)[=]"))
     counts = {(r.random, r.pair): r.n for r in ordinary.select("random", F.explode(_pairs(F.col("token"))).alias("pair")).groupBy("random", "pair").agg(F.count(F.lit(1)).alias("n")).collect()}

@@ -67,3 +67,15 @@ def test_random_keys_without_digits(spark):
     found = secrets.with_secrets(documents(spark, keys + names), models).select("doc_id", secrets.spans_text("secrets").alias("s"))
     got = {r.doc_id: r.s for r in found.collect()}
     assert [got[i] for i in range(60)] == ["random:0:24"] * 20 + [""] * 40
+
+
+def test_random_keys_are_found_without_a_single_known_one(spark):
+    # All credentials here are made up for the test.
+    rng = random.Random(12)
+    words = "customer account delivery warehouse position movement report invoice quantity transfer number before after other return should".split()
+    models = secrets.train_character_models(documents(spark, [" ".join(rng.choices(words + [w.capitalize() for w in words], k=40)) for _ in range(400)]))
+    keys = ["ghp" + "".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=33)) for _ in range(200)]
+    names = ["_".join(rng.sample(words, 4)) for _ in range(200)]
+    found = secrets.with_secrets(documents(spark, [f"use {x} here" for x in keys + names]), models).select("doc_id", secrets.spans_text("secrets").alias("s"))
+    got = {r.doc_id: r.s for r in found.collect()}
+    assert [got[i] for i in range(400)] == ["random:4:40"] * 200 + [""] * 200
