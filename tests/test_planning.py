@@ -157,3 +157,15 @@ def test_corrections_hold_what_differs(spark, sf0001):
     after = spark.createDataFrame([(day, "SL", "1I", None, "A", "ING", 3, one), (day, "RV", "2I", "x", "A", "ING", 5, None)], schema)
     got = {(r.doc_type, r.Ordnum): (r.posted_qty, r.corrected_qty, r.posted_ext, r.corrected_ext) for r in document_corrections(before, after).collect()}
     assert got == {("SL", "2I"): (5, 0, one, 0), ("RV", "2I"): (0, 5, 0, 0)}
+
+
+def test_items_near_a_number_are_not_sent_through_the_driver(spark, tmp_path, capsys):
+    lines = spark.createDataFrame([("9780001021641", "A"), ("9780001021648", "A"), ("978000102164", "A")], "ISBN string, Title string")
+    items = spark.createDataFrame([("9780001021648 ", " A"), ("0780001021641", None), ("9780001021650", "A")], "ITEMNO string, DESC string")
+    # A file's size is known and small, which invites a broadcast.
+    items.write.parquet(f"{tmp_path}/items")
+    near = near_item_numbers(lines, spark.read.parquet(f"{tmp_path}/items"))
+    near.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [gap" in plan and "BroadcastHashJoin [gap" not in plan
+    assert _rows(near) == [("9780001021641", "0780001021641", False), ("9780001021641", "9780001021648", True)]
