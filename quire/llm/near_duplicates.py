@@ -27,10 +27,12 @@ from quire.session import stage_table
 SIMILARITY = 0.8
 # 25 bands of 5 registers miss one pair in 20,000 at similarity 0.8.
 BANDS, ROWS = 25, 5
-# Buckets with more members are compared through so many central ones, smaller buckets in full.
+# Buckets with more members first meet so many central ones, smaller buckets are compared in full.
 SMALL_BUCKET, CENTRES = 32, 4
 # Pairs that agree in fewer registers than their similarity lets expect, by so many standard deviations, are not compared in full.
 DEVIATIONS = 4.5
+# Members of large buckets are compared in blocks of about so many bytes.
+BLOCK_BYTES = 1 << 20
 # Arrivals drawn together, so that short documents need few steps.
 _DRAWS = 1 << 14
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -122,10 +124,15 @@ def _shingles(rows: DataFrame) -> DataFrame:
     return map_batches(rows.select("_row", "_text"), run, "_row bigint, shingles array<int>")
 
 
+def _agreeing(least: float) -> float:
+    """The fewest registers in which two texts with a similarity of ``least`` are expected to agree."""
+    n = BANDS * ROWS
+    return n * least - DEVIATIONS * (n * least * (1 - least)) ** 0.5
+
+
 def _likely(pairs: DataFrame, registers: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) that agree in as many registers as a similarity of ``least`` lets expect."""
-    n = BANDS * ROWS
-    agreeing = n * least - DEVIATIONS * (n * least * (1 - least)) ** 0.5
+    n, agreeing = BANDS * ROWS, _agreeing(least)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,6 +181,88 @@ def _pairs(buckets: DataFrame, centres: int, small: int) -> DataFrame:
     return met.select(F.greatest("_row", "centre").alias("a"), F.least("_row", "centre").alias("b")).distinct()
 
 
+class _Block:
+    """Members of a bucket as columns; equal shingles of a member are counted."""
+
+    def __init__(self, members: pa.StructArray):
+        row, group, registers, bands, self.shingles = members.flatten()
+        self.rows, self.classes = row.to_numpy(), group.to_numpy()
+        self.registers = text_bytes(registers)[0].reshape(-1, BANDS * ROWS)
+        self.bands, self.in_bands = bands.flatten().to_numpy(), np.repeat(np.arange(len(row)), np.diff(bands.offsets.to_numpy()))
+        counted = [np.unique(shingles.values.to_numpy(), return_counts=True) for shingles in self.shingles]
+        self.elements, self.counts = (np.concatenate(found) for found in zip(*counted))
+        self.starts = np.concatenate(([0], np.cumsum([len(found) for found, _ in counted])))
+        self.sizes = np.add.reduceat(self.counts, self.starts[:-1])
+
+    def met_before(self, bands: np.ndarray, band: int) -> np.ndarray:
+        """Which members share a bucket of ``bands`` that comes before ``band``."""
+        earlier = np.isin(self.bands, bands[bands < band])
+        return np.bincount(self.in_bands[earlier], minlength=len(self.rows)) > 0
+
+    def most_similar(self, elements: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """An upper bound of each member's similarity to a text, exact if neither repeats a shingle."""
+        at = np.minimum(np.searchsorted(elements, self.elements), len(elements) - 1)
+        shared = elements[at] == self.elements
+        total = lambda of: np.add.reduceat(np.where(shared, of(self.counts, counts[at]), 0), self.starts[:-1])
+        return total(np.maximum) / (self.sizes + counts.sum() - total(np.minimum))
+
+    def links(self, other: _Block, band: int, least: float) -> Iterator[tuple[int, int]]:
+        """Near members of two blocks, a pair for any two classes that have one.
+
+        Members that share several buckets are compared in the one with the smallest ``band``.
+        """
+        agreeing, linked = _agreeing(least), set()
+        for i, (row, group) in enumerate(zip(self.rows, self.classes)):
+            likely = ((other.registers == self.registers[i]).sum(axis=1) >= agreeing) & (other.classes != group)
+            if likely.any():
+                likely &= ~other.met_before(self.bands[self.in_bands == i], band)
+            if not likely.any():
+                continue
+            mine = slice(self.starts[i], self.starts[i + 1])
+            bound = other.most_similar(self.elements[mine], self.counts[mine])
+            # The bound is rounded, so it may be a little too low.
+            for j in np.flatnonzero(likely & (bound >= least - 1e-9)):
+                if (group, other.classes[j]) not in linked and similarity(self.shingles[i].values.to_numpy(), other.shingles[j].values.to_numpy()) >= least:
+                    linked |= {(group, other.classes[j]), (other.classes[j], group)}
+                    yield row, other.rows[j]
+
+
+def _links_of_large(buckets: DataFrame, registers: DataFrame, shingles: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) between all classes of each bucket (band, _row, class) that have near members.
+
+    The members outside a bucket's largest class meet all others.  Both are cut into
+    blocks, so a task holds two blocks at a time and a large bucket is dealt over many tasks.
+    """
+    largest = buckets.groupBy("band", "class").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(F.max_by("class", F.struct("n", "class")).alias("largest"))
+    length = shingles.select("_row", (F.size("shingles") * 4 + BANDS * (ROWS + 8)).alias("bytes"))
+    members = buckets.join(largest, "band").join(length, "_row").select("band", "_row", "class", (F.col("class") != F.col("largest")).alias("outside"), "bytes")
+    parts = members.groupBy("band", "outside").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("parts"))
+    placed = members.join(parts, ["band", "outside"]).withColumn("part", F.pmod(F.xxhash64("_row"), "parts"))
+    bands = buckets.groupBy("_row").agg(F.sort_array(F.collect_list("band")).alias("bands"))
+    full = placed.join(bands, "_row").join(registers, "_row").join(shingles, "_row")
+    blocks = stage_table(full.groupBy("band", "outside", "part").agg(F.collect_list(F.struct("_row", "class", "registers", "bands", "shingles")).alias("members")), "blocks")
+    one, other = (blocks.select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("outside", "part", "members")]) for side in ("a", "b"))
+    meet = one.where("outside_a").drop("members_a").join(other.drop("members_b"), "band").where("not outside_b or part_a <= part_b")
+    # Files of alike members are small, but a broadcast of them is not, and would leave the work to few tasks.
+    pairs = (meet.join(one.hint("merge"), ["band", "outside_a", "part_a"]).join(other.hint("merge"), ["band", "outside_b", "part_b"])
+             .select("band", "members_a", "members_b"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for band, a, b in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                found = np.array([*_Block(a.values).links(_Block(b.values), band, least)], np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
+
+    return map_batches(pairs, run, "a bigint, b bigint")
+
+
+def _unsettled_after(buckets: DataFrame, classes: DataFrame | None) -> DataFrame:
+    """The buckets that still hold several classes once ``classes`` (node, root) are known."""
+    if classes is not None:
+        buckets = buckets.join(classes, F.col("_row") == F.col("node"), "left").select("band", "_row", "shared", F.coalesce("root", "_row").alias("class"))
+    return stage_table(_unsettled(buckets), "buckets")
+
+
 def near_duplicate_classes(df: DataFrame, text_col: str = "text", id_col: str = "doc_id", least: float = SIMILARITY,
                            row_col: str | None = None) -> DataFrame:
     """One row for each row of ``df``: ``id_col``, ``class_id`` (the smallest id of its class), ``kept`` and ``_row``.
@@ -186,9 +275,10 @@ def near_duplicate_classes(df: DataFrame, text_col: str = "text", id_col: str =
     Within a bucket, members are compared with its centres, those that share most
     buckets with other texts: an edited copy is nearest to the least edited ones.
     First with one, whose class most members join.  Then the buckets that still hold
-    several classes are compared in full if they are small, else with a few centres,
-    so the cost grows with the members of a bucket, not with their pairs.  ``row_col``
-    names a column of unique row numbers that sort as the ids do, if ``df`` has one.
+    several classes are compared in full if they are small, else with a few centres.
+    What large buckets then still hold outside their largest class is compared with all
+    other members, so no link is lost.  ``row_col`` names a column of unique row
+    numbers that sort as the ids do, if ``df`` has one.
     """
     needed = df.select(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")) if row_col is None else df.withColumn("_row", F.col(row_col))
     rows = with_row_ids(needed, id_col) if row_col is None else needed
@@ -205,16 +295,20 @@ def near_duplicate_classes(df: DataFrame, text_col: str = "text", id_col: str =
     registers = stage_table(signed.select("_row", "registers").join(shared, "_row", "left_semi"), "registers")
     shingles = stage_table(_shingles(rows.join(shared.hint("merge"), "_row", "left_semi")), "shingles")
     links = classes = None
-    for centres, small in ((1, 0), (CENTRES, SMALL_BUCKET)):
-        likely = stage_table(_likely(_pairs(buckets, centres, small), registers, least), "likely")
-        found = stage_table(_verified(likely, shingles, least), "near")
+    for centres, small in ((1, 0), (CENTRES, SMALL_BUCKET), (0, 0)):
+        if centres:
+            likely = stage_table(_likely(_pairs(buckets, centres, small), registers, least), "likely")
+            found = stage_table(_verified(likely, shingles, least), "near")
+        else:
+            large = buckets.where(F.col("size") > SMALL_BUCKET)
+            if large.isEmpty():
+                break
+            found = stage_table(_links_of_large(large, registers, shingles, least), "near")
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             classes = connected_components(links)
-        if small == 0:
-            if classes is not None:
-                buckets = buckets.join(classes, F.col("_row") == F.col("node"), "left").select("band", "_row", "shared", F.coalesce("root", "_row").alias("class"))
-            buckets = stage_table(_unsettled(buckets), "buckets")
+        if centres:
+            buckets = _unsettled_after(buckets, classes)
     if classes is None:
         member = first.select("_row", F.col("first").alias("root"))
     else:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quire.llm.fingerprints import likeness, signatures, with_fingerprints
-from quire.llm.near_duplicates import near_duplicate_classes, probability_minhash, similarity, without_near_duplicates
+from quire.llm.near_duplicates import _Block, near_duplicate_classes, probability_minhash, similarity, without_near_duplicates
 from quire.llm.words import shingles_of
 from tests.llm.samples import documents, prose
 
@@ -48,6 +48,23 @@ def test_no_link_is_lost_among_unlike_members_of_a_bucket(spark):
     assert got == dict(enumerate(root))
 
 
+def test_no_link_is_lost_in_a_large_bucket(spark):
+    # 40 texts differ from the first in one word; ten more are near to one of these only, but all share buckets.
+    edited = [_edited(prose(11, 3000), 50 * i + 5) for i in range(40)]
+    texts = [prose(11, 3000), *edited, *[_edited(text, 2500 + 40 * i) for i, text in enumerate(edited[::4])]]
+    assert [r.class_id for r in near_duplicate_classes(documents(spark, texts), least=0.995).collect()] == [0] * len(texts)
+
+
+def test_bound_of_similarity():
+    rng = np.random.default_rng(3)
+    lists = [np.sort(rng.integers(0, 60, n)).astype(np.int32) for n in (50, 80, 120)] + [np.arange(n, n + 40, dtype=np.int32) for n in (0, 5)]
+    row = lambda i, shingles: {"_row": i, "class": i, "registers": bytes(125), "bands": [i], "shingles": shingles}
+    block = _Block(pa.array([row(i, x) for i, x in enumerate(lists)], pa.struct({"_row": pa.int64(), "class": pa.int64(), "registers": pa.binary(), "bands": pa.list_(pa.int64()), "shingles": pa.list_(pa.int32())})))
+    for x in lists:
+        assert all(bound >= similarity(x, y) - 1e-9 for bound, y in zip(block.most_similar(*np.unique(x, return_counts=True)), lists))
+    assert abs(block.most_similar(*np.unique(lists[3], return_counts=True))[4] - 35 / 45) < 1e-12
+
+
 def test_registers_estimate_probability_jaccard():
     rng = np.random.default_rng(7)
     elements = rng.integers(1, 2**62, 60, np.uint64)
