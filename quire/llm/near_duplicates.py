@@ -29,9 +29,9 @@ SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
 # Buckets with more members first meet so many central ones, smaller buckets are compared in full.
 SMALL_BUCKET, CENTRES = 32, 4
-# Pairs that agree in fewer registers than their similarity lets expect, by so many standard deviations, are not compared in full.
+# Pairs that agree in fewer registers than their similarity lets expect, by so many standard deviations, are compared last.
 DEVIATIONS = 4.5
-# Members of large buckets are compared in blocks of about so many bytes.
+# Members that no earlier link has joined are compared in blocks of about so many bytes.
 BLOCK_BYTES = 1 << 20
 # Arrivals drawn together, so that short documents need few steps.
 _DRAWS = 1 << 14
@@ -185,9 +185,8 @@ class _Block:
     """Members of a bucket as columns; equal shingles of a member are counted."""
 
     def __init__(self, members: pa.StructArray):
-        row, group, registers, bands, self.shingles = members.flatten()
+        row, group, bands, self.shingles = members.flatten()
         self.rows, self.classes = row.to_numpy(), group.to_numpy()
-        self.registers = text_bytes(registers)[0].reshape(-1, BANDS * ROWS)
         self.bands, self.in_bands = bands.flatten().to_numpy(), np.repeat(np.arange(len(row)), np.diff(bands.offsets.to_numpy()))
         counted = [np.unique(shingles.values.to_numpy(), return_counts=True) for shingles in self.shingles]
         self.elements, self.counts = (np.concatenate(found) for found in zip(*counted))
@@ -211,9 +210,9 @@ class _Block:
 
         Members that share several buckets are compared in the one with the smallest ``band``.
         """
-        agreeing, linked = _agreeing(least), set()
+        linked = set()
         for i, (row, group) in enumerate(zip(self.rows, self.classes)):
-            likely = ((other.registers == self.registers[i]).sum(axis=1) >= agreeing) & (other.classes != group)
+            likely = other.classes != group
             if likely.any():
                 likely &= ~other.met_before(self.bands[self.in_bands == i], band)
             if not likely.any():
@@ -227,20 +226,20 @@ class _Block:
                     yield row, other.rows[j]
 
 
-def _links_of_large(buckets: DataFrame, registers: DataFrame, shingles: DataFrame, least: float) -> DataFrame:
+def _links_between_classes(buckets: DataFrame, shingles: DataFrame, least: float) -> DataFrame:
     """Links (a, b) between all classes of each bucket (band, _row, class) that have near members.
 
     The members outside a bucket's largest class meet all others.  Both are cut into
     blocks, so a task holds two blocks at a time and a large bucket is dealt over many tasks.
     """
     largest = buckets.groupBy("band", "class").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(F.max_by("class", F.struct("n", "class")).alias("largest"))
-    length = shingles.select("_row", (F.size("shingles") * 4 + BANDS * (ROWS + 8)).alias("bytes"))
+    length = shingles.select("_row", (F.size("shingles") * 4 + BANDS * 8).alias("bytes"))
     members = buckets.join(largest, "band").join(length, "_row").select("band", "_row", "class", (F.col("class") != F.col("largest")).alias("outside"), "bytes")
     parts = members.groupBy("band", "outside").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("parts"))
     placed = members.join(parts, ["band", "outside"]).withColumn("part", F.pmod(F.xxhash64("_row"), "parts"))
     bands = buckets.groupBy("_row").agg(F.sort_array(F.collect_list("band")).alias("bands"))
-    full = placed.join(bands, "_row").join(registers, "_row").join(shingles, "_row")
-    blocks = stage_table(full.groupBy("band", "outside", "part").agg(F.collect_list(F.struct("_row", "class", "registers", "bands", "shingles")).alias("members")), "blocks")
+    full = placed.join(bands, "_row").join(shingles, "_row")
+    blocks = stage_table(full.groupBy("band", "outside", "part").agg(F.collect_list(F.struct("_row", "class", "bands", "shingles")).alias("members")), "blocks")
     one, other = (blocks.select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("outside", "part", "members")]) for side in ("a", "b"))
     meet = one.where("outside_a").drop("members_a").join(other.drop("members_b"), "band").where("not outside_b or part_a <= part_b")
     # Files of alike members are small, but a broadcast of them is not, and would leave the work to few tasks.
@@ -274,10 +273,11 @@ def near_duplicate_classes(df: DataFrame, text_col: str = "text", id_col: str =
 
     Within a bucket, members are compared with its centres, those that share most
     buckets with other texts: an edited copy is nearest to the least edited ones.
-    First with one, whose class most members join.  Then the buckets that still hold
-    several classes are compared in full if they are small, else with a few centres.
-    What large buckets then still hold outside their largest class is compared with all
-    other members, so no link is lost.  ``row_col`` names a column of unique row
+    First with one, whose class most members join.  Then those of the buckets that still
+    hold several classes meet all others if the bucket is small, else a few centres.
+    Both times only pairs with enough equal registers are compared.  What buckets then still
+    hold outside their largest class is compared with all other members, whatever their
+    registers say, so no link is lost.  ``row_col`` names a column of unique row
     numbers that sort as the ids do, if ``df`` has one.
     """
     needed = df.select(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")) if row_col is None else df.withColumn("_row", F.col(row_col))
@@ -300,10 +300,9 @@ def near_duplicate_classes(df: DataFrame, text_col: str = "text", id_col: str =
             likely = stage_table(_likely(_pairs(buckets, centres, small), registers, least), "likely")
             found = stage_table(_verified(likely, shingles, least), "near")
         else:
-            large = buckets.where(F.col("size") > SMALL_BUCKET)
-            if large.isEmpty():
+            if buckets.isEmpty():
                 break
-            found = stage_table(_links_of_large(large, registers, shingles, least), "near")
+            found = stage_table(_links_between_classes(buckets, shingles, least), "near")
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             classes = connected_components(links)

@@ -55,11 +55,18 @@ def test_no_link_is_lost_in_a_large_bucket(spark):
     assert [r.class_id for r in near_duplicate_classes(documents(spark, texts), least=0.995).collect()] == [0] * len(texts)
 
 
+def test_pairs_with_few_equal_registers_are_compared(spark):
+    # The last words differ, which leaves the similarity above the least one but changes a register.
+    text = prose(33, 6500)
+    got = near_duplicate_classes(documents(spark, [text, _edited(text, -1)]), least=0.99968).collect()
+    assert [r.class_id for r in got] == [0, 0]
+
+
 def test_bound_of_similarity():
     rng = np.random.default_rng(3)
     lists = [np.sort(rng.integers(0, 60, n)).astype(np.int32) for n in (50, 80, 120)] + [np.arange(n, n + 40, dtype=np.int32) for n in (0, 5)]
-    row = lambda i, shingles: {"_row": i, "class": i, "registers": bytes(125), "bands": [i], "shingles": shingles}
-    block = _Block(pa.array([row(i, x) for i, x in enumerate(lists)], pa.struct({"_row": pa.int64(), "class": pa.int64(), "registers": pa.binary(), "bands": pa.list_(pa.int64()), "shingles": pa.list_(pa.int32())})))
+    row = lambda i, shingles: {"_row": i, "class": i, "bands": [i], "shingles": shingles}
+    block = _Block(pa.array([row(i, x) for i, x in enumerate(lists)], pa.struct({"_row": pa.int64(), "class": pa.int64(), "bands": pa.list_(pa.int64()), "shingles": pa.list_(pa.int32())})))
     for x in lists:
         assert all(bound >= similarity(x, y) - 1e-9 for bound, y in zip(block.most_similar(*np.unique(x, return_counts=True)), lists))
     assert abs(block.most_similar(*np.unique(lists[3], return_counts=True))[4] - 35 / 45) < 1e-12
