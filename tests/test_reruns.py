@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from quire.operators import documents as docs
-from quire.plans.publish import _sheet_task
+from quire.plans.publish import _sheet_task, _written_batches
 from quire.plans import jobs
 from quire.sinks.datasets import read_written, write_batches
 
@@ -29,6 +29,23 @@ def test_rerun_with_fewer_and_no_rows(spark):
     assert _rows(spark, path) == [(3, DAYS[1])]
 
 
+def test_written_batches_are_read_back_without_other_days(spark):
+    path = tempfile.mkdtemp(prefix="quire-rerun-") + "/out"
+    frame = lambda rows: spark.createDataFrame(rows, "batch_date date, n int")
+    write_batches(frame([(DAYS[0], 1), (DAYS[1], 2)]), path, DAYS)
+    back = _written_batches(frame([(DAYS[1], 3), (DAYS[1], 4)]), path, DAYS[1:], lambda rows: rows.where("n > 3"))
+    assert [tuple(r) for r in back.collect()] == [(DAYS[1], 4)]
+    assert _written_batches(frame([]), path, DAYS[1:]).count() == 0
+    assert _written_batches(frame([]), f"{path}/none", DAYS).count() == 0
+
+
+def test_rows_of_a_day_are_counted_over_all_tasks(spark):
+    days = [DAYS[0] + dt.timedelta(days=i) for i in range(50)]
+    rows = spark.createDataFrame([(day, 1) for day in days * 12], "batch_date date, n int").repartition(12)
+    path = tempfile.mkdtemp(prefix="quire-rerun-") + "/out"
+    assert write_batches(rows, path, days, gathered=True) == dict.fromkeys(days, 12)
+
+
 def test_text_files_of_a_rerun_are_emptied(spark):
     path = tempfile.mkdtemp(prefix="quire-rerun-") + "/out"
     lines = spark.createDataFrame([(DAYS[0], "a.txt", 2, "two"), (DAYS[0], "a.txt", 1, "one"), (DAYS[0], "b.txt", 1, "b")],
