@@ -62,3 +62,16 @@ def test_sorted_ordinal_has_no_gaps_on_many_text_rows(spark):
     per_group = numbered.groupBy("g").agg({"n": "max", "k": "count"}).collect()
     assert numbered.select("g", "n").distinct().count() == n
     assert {(r["max(n)"], r["count(k)"]) for r in per_group} == {(n // 3, n // 3)}
+
+
+def test_lines_are_placed_before_their_offsets_are_joined(spark):
+    """A window above the join would sort every line a second time in the same task."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = spark.range(10).selectExpr("date'2026-04-06' as batch_date", "id as line_no", "string(id % 3) as Ordnum", "id as g")
+        for numbered in (number_lines(df), ordinal_within(df, ["g"], "line_no", "n")):
+            plan = numbered._jdf.queryExecution().executedPlan().toString()
+            assert 0 < plan.index("SortMergeJoin") < plan.index("Window")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
