@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 
+from quire import schemas
 from quire.operators import reports as rp
+from quire.operators.orders import ORDER_FIELDS
 from quire.plans import jobs
+from quire.sinks.datasets import joined_texts
 
 
 def test_sheet_manifest_ranges(spark, sf0001):
@@ -45,3 +50,45 @@ def test_lookup_profile(spark, odd_dir):
         table = pq.read_table(f"{odd_dir}/{name}.parquet").to_pylist()
         keys = {(r[key].strip(" ") if strip and r[key] is not None else r[key]) for r in table} - {None}
         assert got[name] == (len(table), len(keys), sum(r[value] is None for r in table))
+
+
+def test_joined_texts_are_restored(spark):
+    # Invented texts with control characters, among them those that join.
+    texts = ["", None, "a", " b\t", "\x1f", "\x00", "x\x00y", "\n", "\u66f8\u5e97 \U0001f600", "\\"]
+    rows = [(i, a, Decimal("1.5000"), b, None) for i, (a, b) in enumerate((a, b) for a in texts for b in texts)]
+    df = spark.createDataFrame(rows, "n bigint, `a.b` string, price decimal(18,4), b string, c string")
+    moved, restore = joined_texts(df)
+    assert moved.columns == ["n", "price", "_joined", "_texts"]
+    assert moved.where("_texts is not null").count() == 100 - 7 * 7
+    back = restore(moved)
+    assert back.dtypes == df.dtypes
+    assert sorted(tuple(r) for r in back.collect()) == rows
+
+
+def test_staged_feeds_are_archived_unchanged_and_numbered(spark, tmp_path):
+    day = dt.date(2026, 4, 6)
+    names = {"order_lines": "in/TransactionFile20260407.txt", "stock_moves": "in/04070001.CDT", "stock_positions": "in/04070001.CDP"}
+    # Invented lines; one text holds a control character.
+    orders = [{"line_no": n, "Ordnum": o, "Title": t, "Qty": n, "Ext": Decimal("12.5000"), "Pdate": ""} for n, o, t in
+              [(3, "B", "three"), (1, "A", None), (2, "B", "t\x1fwo"), (4, None, ""), (5, "A", "five")]]
+    tables = {"order_lines": orders, "stock_moves": [{"line_no": 1, "Qty": 2, "FileDate": "20260407"}], "stock_positions": [{"line_no": 1, "QTY": 3, "Fdate": "20260406"}]}
+    landed = {}
+    for table, rows in tables.items():
+        schema = schemas.SCHEMAS[table]
+        landed[table] = [tuple(({"path": names[table]} | row).get(c) for c in schema.names) for row in rows]
+        spark.createDataFrame(landed[table], schema).write.parquet(f"{tmp_path}/{table}.parquet")
+    spark.createDataFrame([(name, dt.datetime(2026, 4, 7), 9) for name in names.values()], schemas.FEED_FILES).write.parquet(f"{tmp_path}/feed_files.parquet")
+    staged = {r.feed: (r.batch_date, r.path, r.rows, r.stale) for r in jobs.stage_batch(spark, str(tmp_path)).collect()}
+    assert staged == {"transactions": (day, names["order_lines"], 5, None), "movements": (day, names["stock_moves"], 1, False),
+                      "positions": (day, names["stock_positions"], 1, True)}
+    out = spark.conf.get("quire.output.dir") + "/staging"
+    for table, standard in (("order_lines", "IPS_DALY.txt"), ("stock_moves", "IPS_INV.CDT"), ("stock_positions", "Locked.CDP")):
+        archived = spark.read.parquet(f"{out}/archive/{standard}/batch_date={day}").select(schemas.SCHEMAS[table].names)
+        assert sorted(map(tuple, archived.collect()), key=repr) == sorted(landed[table], key=repr)
+    numbers = {1: (1, 6300), 2: (1, 6301), 3: (2, 6301), 4: (1, 6302), 5: (2, 6300)}
+    want = []
+    for row in sorted(orders, key=lambda r: r["line_no"]):
+        texts = {c: "" if row.get(c) is None else str(row[c]) for c in ORDER_FIELDS} | {"Ext": "12.5"}
+        want.append("\t".join([*texts.values(), *map(str, numbers[row["line_no"]])]))
+    written = spark.read.text(f"{out}/files/batch_date={day}/file=IPS_DAILY.TXT").selectExpr("value", "_metadata.file_name as f", "monotonically_increasing_id() as i")
+    assert [r.value for r in sorted(written.collect(), key=lambda r: (r.f, r.i))] == want

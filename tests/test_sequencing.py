@@ -7,7 +7,7 @@ import datetime as dt
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quire.operators.sequencing import number_lines, ordinal_within, sorted_ordinal
+from quire.operators.sequencing import number_in_file_order, number_lines, ordinal_within, sorted_ordinal
 
 
 def brute_numbering(rows):
@@ -75,3 +75,19 @@ def test_lines_are_placed_before_their_offsets_are_joined(spark):
             assert 0 < plan.index("SortMergeJoin") < plan.index("Window")
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_numbering_in_file_order_moves_other_columns_once(spark):
+    day, other = dt.date(2026, 4, 6), dt.date(2026, 4, 7)
+    # One line comes twice; null and blank order numbers are two orders.
+    rows = [(day, 3, "B", "c"), (day, 1, "A", "a"), (day, 2, "B", "b"), (day, 2, "B", "b"), (day, 9, None, "d"), (day, 70_000, "B", "e"), (day, 8, "", "f"), (other, 5, "B", None)]
+    lines = spark.createDataFrame(rows, "batch_date date, line_no bigint, Ordnum string, words string")
+    placed = number_in_file_order(lines)
+    got = [(r.batch_date, r.line_no, r.Ordnum, r.words, r.Line_num, r.Order_id) for r in placed.collect()]
+    want = [(r.batch_date, r.line_no, r.Ordnum, r.words, r.Line_num, r.Order_id) for r in number_lines(lines).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+    assert [r[:2] for r in got] == sorted(r[:2] for r in rows)
+    plan = placed._jdf.queryExecution().executedPlan().toString().splitlines()
+    moves = [(step, below) for step, below in zip(plan, plan[1:]) if "Exchange " in step and "Broadcast" not in step]
+    assert len(moves) > 2
+    assert all("words" not in below for step, below in moves if "hashpartitioning" in step)
